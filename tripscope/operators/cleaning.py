@@ -57,5 +57,5 @@ def sample_drivers(trips: DataFrame, fraction: float = 0.25, seed: int = 42) ->
     driver's idle gaps stay intact. Null licences form one driver.
     """
     key = F.coalesce(F.concat(F.lit("L"), F.col("license")), F.lit("N"))
-    u = (F.xxhash64(key, F.lit(seed)) & F.lit((1 << 53) - 1)) / float(1 << 53)
+    u = F.xxhash64(key, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
     return trips.where(u < fraction)

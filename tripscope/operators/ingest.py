@@ -20,12 +20,14 @@ from tripscope.schemas import FARE_COLUMNS, JOIN_KEYS, MERGED_COLUMNS, TRIP_COLU
 def join_trips_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Inner join of raw trips and fares on the four shared keys, null matching null.
 
-    Values are compared as stored text. The join shuffles both sides on the
-    keys (sort-merge); the keys include the pickup time, so no single key
-    value dominates even when one licence is very common.
+    Values are compared as stored text. Both tables grow with the data, so
+    neither side is broadcast: the join shuffles both on the keys and
+    merges sorted runs, which spills instead of failing when partitions
+    are large. The keys include the pickup time, so no single key value
+    dominates even when one licence is very common.
     """
     t = trips.alias("t")
-    f = fares.alias("f")
+    f = fares.hint("merge").alias("f")
     cond = None
     for k in JOIN_KEYS:
         term = F.col(f"t.{k}").eqNullSafe(F.col(f"f.{k}"))
@@ -37,7 +39,7 @@ def join_trips_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-# Typed field -> (raw column, parser, default); strings are copied as they are.
+# Typed field -> raw column (and null default for integers); strings are copied.
 _TIMESTAMPS = [("pickup_ts", "pickup_datetime"), ("dropoff_ts", "dropoff_datetime")]
 _DOUBLES = [
     ("pickup_x", "pickup_longitude"), ("pickup_y", "pickup_latitude"),
@@ -49,43 +51,68 @@ _DOUBLES = [
 _INTS = [("trip_time_secs", "trip_time_in_secs", 0), ("passenger_count", "passenger_count", 1)]
 _STRINGS = [("license", "hack_license"), ("vendor_id", "vendor_id"), ("payment_type", "payment_type")]
 
+# Parsed field -> raw column it comes from.
+PARSED_FROM = {name: raw for name, raw in _TIMESTAMPS + _DOUBLES}
+PARSED_FROM.update({name: raw for name, raw, _ in _INTS})
 
-def _typed_fields() -> tuple[dict[str, Column], dict[str, Column]]:
-    """Typed value and success flag per field, keyed by typed name and raw name."""
+
+def _parsed_values() -> dict[str, Column]:
+    """Typed value of every parsed field (null when its non-null text breaks its rule)."""
     values: dict[str, Column] = {}
-    oks: dict[str, Column] = {}
     for name, raw in _TIMESTAMPS:
-        values[name], oks[raw] = parse_timestamp(F.col(raw))
+        values[name] = parse_timestamp(F.col(raw))[0]
     for name, raw in _DOUBLES:
-        values[name], oks[raw] = parse_double(F.col(raw))
+        values[name] = parse_double(F.col(raw))[0]
     for name, raw, default in _INTS:
-        values[name], oks[raw] = parse_int(F.col(raw), default)
-    for name, raw in _STRINGS:
-        values[name] = F.col(raw)
-    return values, oks
+        values[name] = parse_int(F.col(raw), default)[0]
+    return values
+
+
+def parse_errors_from(raw: dict[str, Column], value: dict[str, Column]) -> Column:
+    """Names of failing raw columns, in merged column order, from raw text and parsed values.
+
+    A field fails when its text is not null but its value is. Built with
+    plain string functions so the projection stays in generated code.
+    """
+    by_raw = {r: n for n, r in PARSED_FROM.items()}
+    order = [c for c in MERGED_COLUMNS if c in by_raw]
+    joined = F.concat_ws(",", *[
+        F.when(raw[c].isNotNull() & value[by_raw[c]].isNull(), F.lit(c)) for c in order
+    ])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def parse_errors(columns: list[str] | None = None) -> Column:
-    """Names of the raw columns whose text fails its rule, in merged column order."""
-    _, oks = _typed_fields()
-    order = [c for c in (columns or MERGED_COLUMNS) if c in oks]
-    return F.array_compact(F.array(*[F.when(~oks[c], F.lit(c)) for c in order]))
+    """``parse_errors`` of merged rows, computed directly from the raw columns."""
+    values = _parsed_values()
+    raw = {r: F.col(r) for r in PARSED_FROM.values()}
+    return parse_errors_from(raw, values)
 
 
 def with_parse_outcome(merged: DataFrame) -> DataFrame:
     """Typed fields, ``trip_id``, ``parse_errors`` and the merged text as struct ``raw``.
 
-    One pass types every row; ``parse_errors`` is empty for rows that typed.
-    ``trip_id`` is unique per merged row.
+    Every field is parsed once, in a lower projection; the upper projection
+    derives the failures from the parsed values. ``parse_errors`` is empty
+    for rows that typed, and ``trip_id`` is unique per merged row.
     """
-    values, _ = _typed_fields()
-    typed = [values[c].alias(c) for c in TYPED_COLUMNS if c != "trip_id"]
-    return merged.select(
+    values = _parsed_values()
+    staged = merged.select(
         F.struct(*[F.col(c) for c in MERGED_COLUMNS]).alias("raw"),
         F.monotonically_increasing_id().alias("trip_id"),
-        *typed,
-        parse_errors().alias("parse_errors"),
+        *[v.alias(f"_v_{k}") for k, v in values.items()],
     )
+    parsed = {k: F.col(f"_v_{k}") for k in values}
+    raw = {r: F.col(f"raw.{r}") for r in PARSED_FROM.values()}
+    typed = []
+    for c in TYPED_COLUMNS:
+        if c == "trip_id":
+            continue
+        if c in parsed:
+            typed.append(parsed[c].alias(c))
+        else:
+            typed.append(F.col(f"raw.{dict(_STRINGS)[c]}").alias(c))
+    return staged.select("raw", "trip_id", *typed, parse_errors_from(raw, parsed).alias("parse_errors"))
 
 
 def typed_rows(outcome: DataFrame) -> DataFrame:

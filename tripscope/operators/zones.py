@@ -92,10 +92,12 @@ class BandIndex:
     """Edges of a zone layer grouped by latitude band.
 
     ``table`` has one row per band ``floor(y / height)``: ``band`` and
-    ``edges``, an array of ``struct<priority, part, label, y1, y2, x1, k>``
-    where ``k`` is the inverse slope of the (never horizontal) edge.
-    ``entries`` is the total number of edge entries, checked before the
-    table is broadcast.
+    ``parts``, an array with one entry per polygon part crossing the band:
+    ``struct<priority, part, label, xmin, xmax, edges>``, where ``xmin`` and
+    ``xmax`` bound the part's edges in the band and ``edges`` is an array of
+    ``struct<y1, y2, x1, k>`` (``k`` the inverse slope of the never
+    horizontal edge). ``entries`` is the total number of edge entries,
+    checked before the table is broadcast.
     """
 
     table: DataFrame
@@ -127,15 +129,24 @@ def build_band_index(zones: DataFrame, height: float = 0.001) -> BandIndex:
     b_lo = index.band_of(F.least("y1", "y2"))
     b_hi = index.band_of(F.greatest("y1", "y2"))
     entry = F.struct(
-        F.col("priority").cast("int").alias("priority"), F.col("part").cast("int").alias("part"),
-        F.col("label"), F.col("y1"), F.col("y2"), F.col("x1"),
+        F.col("y1"), F.col("y2"), F.col("x1"),
         ((F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("k"),
     )
     spread = edges.where(b_lo.isNotNull() & b_hi.isNotNull()).select(
+        "priority", "part", "label", F.least("x1", "x2").alias("xa"), F.greatest("x1", "x2").alias("xb"),
         F.explode(F.sequence(b_lo, b_hi)).alias("band"), entry.alias("edge"))
-    table = materialize(spread.groupBy("band").agg(F.collect_list("edge").alias("edges")))
+    per_part = spread.groupBy("band", "priority", "part", "label").agg(
+        F.min("xa").alias("xmin"), F.max("xb").alias("xmax"), F.collect_list("edge").alias("edges"),
+    )
+    part = F.struct(
+        F.col("priority").cast("int").alias("priority"), F.col("part").cast("int").alias("part"),
+        "label", "xmin", "xmax", "edges",
+    )
+    table = materialize(per_part.groupBy("band").agg(F.collect_list(part).alias("parts")))
     index.table = table
-    index.entries = table.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0))).first()[0]
+    index.entries = table.agg(
+        F.coalesce(F.sum(F.aggregate("parts", F.lit(0), lambda acc, p: acc + F.size(p["edges"]))), F.lit(0))
+    ).first()[0]
     return index
 
 
@@ -143,12 +154,15 @@ def label_points(df: DataFrame, index: BandIndex, x: str, y: str, out: str,
                  default: str = "NA") -> DataFrame:
     """Add ``out``: the label of the lowest-priority zone containing (x, y), else ``default``.
 
-    Exactly one output row per input row. Points on a ring may go either
-    way; NaN and out-of-range points get ``default``.
+    Exactly one output row per input row. Only parts whose edges in the
+    point's band straddle its longitude are tested: a ray from a point left
+    or right of all of a part's edges crosses that part an even number of
+    times. Points on a ring may go either way; NaN and out-of-range points
+    get ``default``.
     """
     band_col = f"_band_{out}"
     edges_col = f"_edges_{out}"
-    table = index.table.select(F.col("band").alias(band_col), F.col("edges").alias(edges_col))
+    table = index.table.select(F.col("band").alias(band_col), F.col("parts").alias(edges_col))
     if index.entries <= MAX_BROADCAST_BAND_ENTRIES:
         table = F.broadcast(table)
     staged = df.withColumn(band_col, index.band_of(F.col(y)))
@@ -158,12 +172,11 @@ def label_points(df: DataFrame, index: BandIndex, x: str, y: str, out: str,
     def crosses(e: Column) -> Column:
         return ((e["y1"] > py) != (e["y2"] > py)) & (px < e["x1"] + (py - e["y1"]) * e["k"])
 
-    hits = F.transform(
-        F.filter(F.col(edges_col), crosses),
-        lambda e: F.struct(e["priority"].alias("priority"), e["part"].alias("part"), e["label"].alias("label")),
-    )
-    odd = F.filter(F.array_distinct(hits), lambda h: F.size(F.filter(hits, lambda c: c == h)) % 2 == 1)
-    label = F.coalesce(F.array_min(odd)["label"], F.lit(default))
+    near = F.filter(F.col(edges_col), lambda p: (p["xmin"] <= px) & (px <= p["xmax"]))
+    inside = F.filter(near, lambda p: F.size(F.filter(p["edges"], crosses)) % 2 == 1)
+    best = F.array_min(F.transform(
+        inside, lambda p: F.struct(p["priority"].alias("priority"), p["label"].alias("label"))))
+    label = F.coalesce(best["label"], F.lit(default))
     return joined.withColumn(out, label).drop(band_col, edges_col)
 
 
