@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators.cleaning import clean_trips
-from tripscope.operators.ingest import join_trips_fares, parse_trips
+from tripscope.operators.ingest import join_trips_fares
 from tripscope.operators.timeline import idle_gaps
 from tripscope.operators.zones import BandIndex, build_band_index, label_points, load_zone_layer
-from tripscope.session import materialize
+from tripscope.session import job_folder, materialize
+from tripscope.sources.typed_store import read_typed, write_parse_outcome
 from tripscope.sources.tables import read_fare_table, read_trip_table
 
 DISTRICTS = "districts.geojson"
@@ -33,8 +34,38 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_trips_fares(raw_trips(spark, data_dir), raw_fares(spark, data_dir))
 
 
+_PARSED: dict[tuple, str] = {}
+
+
+def _parsed_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, table_path(data_dir, "trip_data"),
+            table_path(data_dir, "trip_fare"))
+
+
+def remember_parsed_table(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Use an already written typed-trip table for ``data_dir`` in this session."""
+    _PARSED[_parsed_key(spark, data_dir)] = path
+
+
+def parsed_table(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the typed-trip table of ``data_dir``, written once per session.
+
+    Raw rows are joined and typed in one pass and written (typed and
+    rejected rows together) below the checkpoint folder; every report in
+    the session then scans that table instead of re-joining the raw
+    exports, and a lost executor re-reads it instead of recomputing.
+    """
+    key = _parsed_key(spark, data_dir)
+    if key not in _PARSED:
+        path = job_folder(spark, "typed-trips") + "/parsed"
+        write_parse_outcome(merged_rows(spark, data_dir), path)
+        _PARSED[key] = path
+    return _PARSED[key]
+
+
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_trips(merged_rows(spark, data_dir))
+    """Typed trips of ``data_dir`` (merged rows that parse), from the session's typed table."""
+    return read_typed(spark, parsed_table(spark, data_dir))
 
 
 def clean_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:

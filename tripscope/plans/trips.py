@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tripscope.functions.geometry import point_geometry as point_geometry_col
 from tripscope.functions.timefn import register_hours_function
 from tripscope.operators import cleaning, profiling
-from tripscope.operators.ingest import (
-    fail_on_bad_rows, quarantine_bad_rows as quarantine, with_parse_outcome,
-)
+from tripscope.sources.typed_store import read_rejected, read_typed, write_parse_outcome
 from tripscope.plans.inputs import (
-    clean_trip_rows, merged_rows, raw_fares, raw_trips, table_path, typed_trips,
+    clean_trip_rows, merged_rows, parsed_table, raw_trips, remember_parsed_table, table_path,
+    typed_trips,
 )
 from tripscope.schemas import MERGED_COLUMNS, TYPED_COLUMNS
 from tripscope.session import job_folder
@@ -22,38 +21,11 @@ from tripscope.sources.tables import read_merged_csv, rename_fare_columns as ren
 from tripscope.plans import reference_ctes as _R
 
 
-def write_parse_outcome(merged: DataFrame, path: str, fail_fast: bool = False) -> None:
-    """Type merged rows in one pass and write typed and rejected rows together.
-
-    The table is partitioned by ``outcome`` ("typed" or "rejected"), so each
-    merged row is written exactly once and typed plus rejected rows equal
-    the merged rows. Typed rows keep only typed columns and rejected rows
-    only their raw text and ``parse_errors``. In fail-fast mode the first bad
-    row aborts the job and nothing is committed.
-    """
-    outcome = with_parse_outcome(merged)
-    if fail_fast:
-        outcome = fail_on_bad_rows(outcome)
-    ok = F.size("parse_errors") == 0
-    cols = [F.when(~ok, F.col("raw")).alias("raw")]
-    cols += [F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS]
-    cols += [F.when(~ok, F.col("parse_errors")).alias("parse_errors"),
-             F.when(ok, F.lit("typed")).otherwise(F.lit("rejected")).alias("outcome")]
-    outcome.select(*cols).write.mode("overwrite").partitionBy("outcome").parquet(path)
-
-
-def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
-
-
-def read_rejected(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("outcome") == "rejected").select("raw.*", "parse_errors")
-
-
 def ingest_typed_trips(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """Raw trip and fare tables to a written typed-trip table plus a quarantine table."""
     path = job_folder(spark, "ingest") + "/parsed"
     write_parse_outcome(merged_rows(spark, data_dir), path, fail_fast)
+    remember_parsed_table(spark, data_dir, path)
     return read_typed(spark, path)
 
 
@@ -86,7 +58,8 @@ def parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine(merged_rows(spark, data_dir))
+    """Merged rows that fail typing, with the names of the failing raw columns."""
+    return read_rejected(spark, parsed_table(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.25, seed: int = 42) -> DataFrame:
