@@ -89,7 +89,7 @@ def parse_errors(columns: list[str] | None = None) -> Column:
     return parse_errors_from(raw, values)
 
 
-def with_parse_outcome(merged: DataFrame) -> DataFrame:
+def with_parse_outcome(merged: DataFrame, with_id: bool = True) -> DataFrame:
     """Typed fields, ``trip_id``, ``parse_errors`` and the merged text as struct ``raw``.
 
     Every field is parsed once, in a lower projection; the upper projection
@@ -97,9 +97,10 @@ def with_parse_outcome(merged: DataFrame) -> DataFrame:
     for rows that typed, and ``trip_id`` is unique per merged row.
     """
     values = _parsed_values()
+    trip_id = F.monotonically_increasing_id() if with_id else F.lit(None).cast("long")
     staged = merged.select(
         F.struct(*[F.col(c) for c in MERGED_COLUMNS]).alias("raw"),
-        F.monotonically_increasing_id().alias("trip_id"),
+        trip_id.alias("trip_id"),
         *[v.alias(f"_v_{k}") for k, v in values.items()],
     )
     parsed = {k: F.col(f"_v_{k}") for k in values}

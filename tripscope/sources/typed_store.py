@@ -21,6 +21,11 @@ def write_parse_outcome(merged: DataFrame, path: str, fail_fast: bool = False) -
     outcome = with_parse_outcome(merged)
     if fail_fast:
         outcome = fail_on_bad_rows(outcome)
+    write_outcome_rows(outcome, path)
+
+
+def write_outcome_rows(outcome: DataFrame, path: str) -> None:
+    """Write a ``with_parse_outcome`` result to ``path``, partitioned by ``outcome``."""
     ok = F.size("parse_errors") == 0
     cols = [F.when(~ok, F.col("raw")).alias("raw")]
     cols += [F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS]
