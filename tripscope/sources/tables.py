@@ -44,6 +44,8 @@ _CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
 }
+# Stands for a quoted empty field while reading, so it is not taken for null.
+_EMPTY_MARK = "\u0000empty\u0000"
 _CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -62,10 +64,16 @@ def scan_csv(spark: SparkSession, paths: str | list[str], columns: list[str]) ->
     every other value keeps its text exactly (spaces, commas and quotes).
     Multi-line values are allowed, so a file is split only between records.
     """
+    from pyspark.sql import functions as F
+
     from tripscope.schemas import all_string_schema
 
     reader = spark.read.schema(all_string_schema(columns)).options(**_CSV_READ_OPTIONS)
-    return reader.csv(paths)
+    df = reader.option("emptyValue", _EMPTY_MARK).csv(paths)
+    # A quoted empty field is the empty string; only an unquoted one is null.
+    return df.select(*[
+        F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns
+    ])
 
 
 def scan_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
