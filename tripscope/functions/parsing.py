@@ -29,7 +29,8 @@ def parse_timestamp(text: Column) -> tuple[Column, Column]:
     def field(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).try_cast("int")
 
-    shaped = text.rlike(TIMESTAMP_PATTERN)
+    # make_timestamp rolls second 60 into the next minute; it is not a real time here.
+    shaped = text.rlike(TIMESTAMP_PATTERN) & (field(18, 2) < 60)
     value = F.when(
         shaped,
         F.try_make_timestamp(
