@@ -126,24 +126,25 @@ def driver_timeline(trips: DataFrame, target_rows: int | None = DEFAULT_TARGET_R
 
 
 def idle_gaps(trips: DataFrame, zone_col: str = "zone",
-              target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
+              target_rows: int | None = DEFAULT_TARGET_ROWS, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per pair of consecutive trips of a driver: ``zone, seconds, license``.
 
     ``zone`` is the earlier trip's drop-off label (``zone_col``), ``seconds``
     the later pickup minus the earlier drop-off in whole seconds (zero and
-    negative kept). A driver with n trips gives n - 1 rows.
+    negative kept). A driver with n trips gives n - 1 rows. Columns named in
+    ``carry`` are copied from the earlier trip.
     """
     ranked = _ranked(trips, target_rows)
     inner = ranked.where(F.col("_next_pickup").isNotNull()).select(
         F.col(zone_col).alias("zone"),
         gap_seconds(F.col("dropoff_ts"), F.col("_next_pickup")).alias("seconds"),
-        "license",
+        "license", *carry,
     )
     edges = F.broadcast(_chunk_edges(ranked).where(F.col("_following_head").isNotNull()))
     tails = ranked.where(F.col("_hot") & F.col("_next_pickup").isNull())
     stitched = tails.join(edges, on=_KEYS, how="inner").select(
         F.col(zone_col).alias("zone"),
         gap_seconds(F.col("dropoff_ts"), F.col("_following_head")).alias("seconds"),
-        "license",
+        "license", *carry,
     )
     return inner.unionByName(stitched)

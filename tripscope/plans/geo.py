@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.geometry import geometry_area as area_col
 from tripscope.plans.inputs import geo_features, zone_docs
-from tripscope.session import job_folder, write_table
+from tripscope.session import job_folder, materialize, write_table
 from tripscope.sources import geojson as gj
 
 
@@ -68,7 +68,8 @@ def geojson_write_features(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = parsed.where(F.schema_of_variant(F.col("feature")).startswith("OBJECT"))
     geom = gj.decode_geometry(F.try_variant_get(F.col("feature"), "$.geometry", "variant"))
     rows = objects.select("layer", "feature_id", gj.feature_json(F.col("feature"), F.col("raw_id"), gj.encode_geometry(geom)).alias("json"))
-    out = gj.collect_collection(rows, "layer", "feature_id", "json", "FeatureCollection", "features", "n_features")
+    out = materialize(
+        gj.collect_collection(rows, "layer", "feature_id", "json", "FeatureCollection", "features", "n_features"))
     path = job_folder(spark, "feature-collections") + "/layers"
     gj.write_collections(out, "layer", path)
     return out.select("layer", "n_features", "collection")
@@ -78,7 +79,8 @@ def geojson_write_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One GeometryCollection per layer of the decoded non-null geometries, one text file per layer."""
     decoded = decoded_features(spark, data_dir).where(F.col("geometry").isNotNull())
     rows = decoded.select("layer", "feature_id", gj.encode_geometry(F.col("geometry")).alias("json"))
-    out = gj.collect_collection(rows, "layer", "feature_id", "json", "GeometryCollection", "geometries", "n_geometries")
+    out = materialize(
+        gj.collect_collection(rows, "layer", "feature_id", "json", "GeometryCollection", "geometries", "n_geometries"))
     path = job_folder(spark, "geometry-collections") + "/layers"
     gj.write_collections(out, "layer", path)
     return out.select("layer", "n_geometries", "collection")
