@@ -40,11 +40,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
     Used where a costly intermediate feeds several outputs, so that a lost
-    executor re-reads the checkpoint instead of recomputing joins.
+    executor re-reads the table instead of recomputing joins. One pass
+    writes it (a reliable RDD checkpoint would compute the plan twice), and
+    reads of the table get column pruning and pushed filters.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
