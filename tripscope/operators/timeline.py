@@ -93,12 +93,20 @@ def _chunked(trips: DataFrame, hot: DataFrame | None) -> DataFrame:
 
 
 def _ranked(trips: DataFrame, target_rows: int | None) -> DataFrame:
+    """Trips with their rank and next pickup within each (licence, chunk).
+
+    With split licences the result feeds three branches (gaps, chunk edges,
+    stitched gaps) that prune columns differently, so it is written once
+    instead of being shuffled three times. Without them the edge branches
+    are empty and fold away.
+    """
     hot = hot_drivers(trips, target_rows) if target_rows else None
     staged = _chunked(trips, hot)
     w = Window.partitionBy(*_KEYS).orderBy(*_order(ORDER_COLUMNS))
-    return staged.withColumn("_seq", F.row_number().over(w)).withColumn(
+    ranked = staged.withColumn("_seq", F.row_number().over(w)).withColumn(
         "_next_pickup", F.lead("pickup_ts").over(w)
     )
+    return materialize(ranked, "ranked-trips") if hot is not None else ranked
 
 
 def _chunk_edges(ranked: DataFrame) -> DataFrame:

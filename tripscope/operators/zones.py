@@ -109,13 +109,15 @@ class BandIndex:
         return F.when(finite, F.floor(y / F.lit(self.height)).cast("long"))
 
 
-def build_band_index(zones: DataFrame, height: float = 0.001) -> BandIndex:
-    """Index a zone table (``priority, label, geometry``) by latitude bands of ``height`` degrees.
+def build_band_index(zones: DataFrame, height: float = 0.001, max_bands: int = 4096) -> BandIndex:
+    """Index a zone table (``priority, label, geometry``) by latitude bands.
 
+    Bands are ``height`` degrees high, or taller when the layer spans more
+    than ``max_bands`` of them, which bounds the table for large layers.
     Only polygon layers are indexed. Horizontal edges never cross a ray and
     are dropped; every other edge is listed in each band its latitude range
-    touches. The band table is checkpointed once, so lookups read it instead
-    of re-parsing the layer.
+    touches. The band table is written once, so lookups read it instead of
+    re-parsing the layer.
     """
     polys = zones.where(F.col("geometry.type").isin(*AREA_TYPES))
     parts = polys.select("priority", "label", F.posexplode("geometry.parts").alias("part", "rings"))
@@ -125,6 +127,9 @@ def build_band_index(zones: DataFrame, height: float = 0.001) -> BandIndex:
         F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull()
         & F.col("y2").isNotNull() & (F.col("y1") != F.col("y2"))
     )
+    span = edges.agg((F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))).alias("s")).first()["s"]
+    if span is not None and span == span and span < float("inf"):
+        height = max(height, span / max_bands)
     index = BandIndex(None, float(height), 0)
     b_lo = index.band_of(F.least("y1", "y2"))
     b_hi = index.band_of(F.greatest("y1", "y2"))
