@@ -95,6 +95,13 @@ def test_split_drivers_match_single_window(spark, sf001):
     assert seq_plain.exceptAll(seq_split).count() == 0
 
 
+def test_split_drivers_keep_shift_numbers(spark, sf001):
+    zoned = zoned_clean_trips(spark, sf001).drop("pickup_zone", "dropoff_zone")
+    plain = timeline.driver_shifts(zoned, target_rows=None)
+    split = timeline.driver_shifts(zoned, target_rows=40)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
 def test_approx_quantile_within_rank_error(spark, sf001):
     gaps = inputs.gap_rows(spark, sf001)
     approx = conflicts.approx_idle_quantile(gaps).first()

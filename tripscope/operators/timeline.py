@@ -156,3 +156,50 @@ def idle_gaps(trips: DataFrame, zone_col: str = "zone",
         "license", *carry,
     )
     return inner.unionByName(stitched)
+
+
+def shift_numbers(trips: DataFrame, max_gap: int = 14_400,
+                  target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Trips plus ``shift``: 1 for each driver's first shift, rising after every long gap.
+
+    A new shift starts after an idle gap of ``max_gap`` seconds or more (the
+    next pickup minus this drop-off). Split licences carry their shift count
+    across chunk edges through the same bounded edge table as the gaps.
+    """
+    ranked = _ranked(trips, target_rows)
+    edges = F.broadcast(_chunk_edges(ranked).select(*_KEYS, "_following_head"))
+    staged = ranked.join(edges, on=_KEYS, how="left")
+    nxt = F.coalesce(F.col("_next_pickup"), F.when(F.col("_hot"), F.col("_following_head")))
+    ends = (nxt.isNotNull() & (gap_seconds(F.col("dropoff_ts"), nxt) >= max_gap)).cast("int")
+    w = Window.partitionBy(*_KEYS).orderBy("_seq")
+    staged = staged.withColumn("_ends", ends).withColumn(
+        "_before", F.coalesce(F.sum("_ends").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    per_chunk = staged.where(F.col("_hot")).groupBy(*_KEYS).agg(F.sum("_ends").alias("_n_ends"))
+    cw = Window.partitionBy("_lk", "_ln").orderBy("_chunk")
+    offsets = F.broadcast(per_chunk.select(
+        *_KEYS, F.sum("_n_ends").over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset")))
+    out = staged.join(offsets, on=_KEYS, how="left")
+    shift = (F.lit(1) + F.col("_before") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
+    return out.withColumn("shift", shift).select(*trips.columns, "shift")
+
+
+def driver_shifts(trips: DataFrame, max_gap: int = 14_400,
+                  target_rows: int | None = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """One row per driver shift: start, end, trips, takings and distance.
+
+    ``license, shift, start_ts, end_ts, n_trips, hours, sum_amount,
+    sum_distance``; ``end_ts`` is the latest drop-off of the shift.
+    """
+    numbered = shift_numbers(trips, max_gap, target_rows)
+    key = [F.coalesce(F.col("license"), F.lit("")).alias("_lk"), F.col("license").isNull().alias("_ln"), "shift"]
+    agg = numbered.groupBy(*key).agg(
+        F.first("license").alias("license"),
+        F.min("pickup_ts").alias("start_ts"),
+        F.max("dropoff_ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum("total_amount").alias("sum_amount"),
+        F.sum("trip_distance").alias("sum_distance"),
+    )
+    hours = (F.unix_seconds("end_ts") - F.unix_seconds("start_ts")) / 3600.0
+    return agg.select("license", "shift", "start_ts", "end_ts", "n_trips", hours.alias("hours"),
+                      "sum_amount", "sum_distance")

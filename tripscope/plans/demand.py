@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.operators import demand
-from tripscope.operators.timeline import idle_gaps
+from tripscope.operators.timeline import driver_shifts as shifts_of, idle_gaps
 from tripscope.plans import reference_ctes as _R
 from tripscope.plans.inputs import zoned_clean_trips
 
@@ -22,6 +22,30 @@ def driver_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.driver_day_summary(zoned, gaps)
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's shifts: timelines split at idle gaps of four hours or more."""
+    return shifts_of(zoned_clean_trips(spark, data_dir).drop("pickup_zone", "dropoff_zone"))
+
+
+DRIVER_SHIFTS_SQL = _R.CLEAN_WITH + f""",
+nx AS (
+  SELECT *, lead(pickup_ts) OVER (PARTITION BY license ORDER BY {_R.TIMELINE_ORDER}) AS next_pickup,
+         row_number() OVER (PARTITION BY license ORDER BY {_R.TIMELINE_ORDER}) AS rn
+  FROM clean
+),
+flagged AS (
+  SELECT *, CASE WHEN next_pickup IS NOT NULL AND epoch(next_pickup) - epoch(dropoff_ts) >= 14400 THEN 1 ELSE 0 END AS ends
+  FROM nx
+),
+numbered AS (
+  SELECT *, 1 + coalesce(sum(ends) OVER (PARTITION BY license ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS shift
+  FROM flagged
+)
+SELECT license, CAST(shift AS INTEGER) AS shift, min(pickup_ts) AS start_ts, max(dropoff_ts) AS end_ts,
+       count(*) AS n_trips, (epoch(max(dropoff_ts)) - epoch(min(pickup_ts))) / 3600.0 AS hours,
+       sum(total_amount) AS sum_amount, sum(trip_distance) AS sum_distance
+FROM numbered GROUP BY license, shift"""
+
 ZONE_HOUR_DEMAND_SQL = _R.ZONED_WITH + """
 SELECT pickup_zone, strftime(pickup_ts, '%a') AS weekday, strftime(pickup_ts, '%H') AS hour,
        count(*) AS n, avg(total_amount) AS avg_amount, avg(trip_distance) AS avg_distance
