@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck_rows
 from tripscope.functions.geometry import geometry_area
-from tripscope.operators import cleaning, conflicts, timeline
+from tripscope.operators import conflicts, timeline
 from tripscope.plans import geo, idle, inputs, trips
 from tripscope.plans.inputs import merged_rows, zoned_clean_trips
 from tripscope.session import job_folder

@@ -82,7 +82,7 @@ def parse_errors_from(raw: dict[str, Column], value: dict[str, Column]) -> Colum
     return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
-def parse_errors(columns: list[str] | None = None) -> Column:
+def parse_errors() -> Column:
     """``parse_errors`` of merged rows, computed directly from the raw columns."""
     values = _parsed_values()
     raw = {r: F.col(r) for r in PARSED_FROM.values()}

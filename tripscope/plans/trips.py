@@ -15,7 +15,6 @@ from tripscope.plans.inputs import (
     clean_trip_rows, merged_rows, parsed_table, raw_trips, remember_parsed_table, table_path,
     typed_trips,
 )
-from tripscope.schemas import MERGED_COLUMNS, TYPED_COLUMNS
 from tripscope.session import job_folder
 from tripscope.sources.tables import read_merged_csv, rename_fare_columns as rename, write_csv
 from tripscope.plans import reference_ctes as _R

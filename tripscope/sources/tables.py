@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.schemas import (
-    FARE_COLUMNS, FARE_SCHEMA, MERGED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA,
+    FARE_COLUMNS, MERGED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA,
 )
 
 
