@@ -71,7 +71,7 @@ def decide_batches(batches, layer: dict, with_distance: bool):
     """
     import pandas as pd
 
-    shapes = {k: shape_from_arrays(*v) for k, v in layer.items()}
+    shapes = {k: Polygon(shape_from_arrays(*v)) for k, v in layer.items()}
     columns = ["a_id", "b_id", "intersects", "interiors_meet", "a_contains_b",
                "b_contains_a", "b_outside_a", "distance"]
     for pdf in batches:
@@ -88,15 +88,51 @@ def decide_batches(batches, layer: dict, with_distance: bool):
         yield pd.DataFrame(rows, columns=columns)
 
 
+# Margin around a geometry's box when selecting the edges that can matter.
+_MARGIN = 1e-8
+
+
 class Polygon:
     """A polygon or multipolygon prepared for point location."""
 
-    def __init__(self, shape: Shape):
-        x1, y1, x2, y2, part = shape.edges(closed=True)
-        keep = (x1 != x2) | (y1 != y2)
-        self.x1, self.y1, self.x2, self.y2, self.part = x1[keep], y1[keep], x2[keep], y2[keep], part[keep]
+    def __init__(self, shape: Shape | None = None, edges=None):
+        if edges is None:
+            x1, y1, x2, y2, part = shape.edges(closed=True)
+            keep = (x1 != x2) | (y1 != y2)
+            edges = (x1[keep], y1[keep], x2[keep], y2[keep], part[keep])
+        self.x1, self.y1, self.x2, self.y2, self.part = edges
         self.parts = np.unique(self.part) if len(self.part) else np.zeros(0)
-        self.xmin = float(np.min(shape.xs)) if len(shape.xs) else 0.0
+        self.shape = shape
+        self.all_parts = self.parts
+
+    def _subset(self, keep) -> "Polygon":
+        sub = Polygon(edges=(self.x1[keep], self.y1[keep], self.x2[keep], self.y2[keep], self.part[keep]))
+        sub.shape, sub.all_parts = self.shape, self.all_parts
+        return sub
+
+    def strip(self, xmin, ymin, ymax) -> "Polygon":
+        """Edges that can decide points with y in [ymin, ymax] and x >= xmin.
+
+        A rightward ray from such a point only crosses edges spanning its
+        latitude and reaching its longitude, and only those can be near it.
+        """
+        m = _MARGIN
+        keep = (np.maximum(self.y1, self.y2) >= ymin - m) & (np.minimum(self.y1, self.y2) <= ymax + m) \
+            & (np.maximum(self.x1, self.x2) >= xmin - m)
+        return self._subset(keep)
+
+    def box(self, xmin, ymin, xmax, ymax) -> "Polygon":
+        """Edges whose boxes meet the given box."""
+        m = _MARGIN
+        keep = (np.maximum(self.y1, self.y2) >= ymin - m) & (np.minimum(self.y1, self.y2) <= ymax + m) \
+            & (np.maximum(self.x1, self.x2) >= xmin - m) & (np.minimum(self.x1, self.x2) <= xmax + m)
+        return self._subset(keep)
+
+    def covers_box(self, xmin, ymin, xmax, ymax) -> bool:
+        """True when every edge lies inside the given box."""
+        return bool(len(self.x1) == 0 or (
+            np.min(np.minimum(self.x1, self.x2)) >= xmin and np.max(np.maximum(self.x1, self.x2)) <= xmax
+            and np.min(np.minimum(self.y1, self.y2)) >= ymin and np.max(np.maximum(self.y1, self.y2)) <= ymax))
 
     def locate(self, px: np.ndarray, py: np.ndarray) -> np.ndarray:
         """Interior, boundary or exterior for every point."""
@@ -209,9 +245,14 @@ def _offset_samples(sx1, sy1, sx2, sy2, delta=1e-9):
     return np.concatenate([mx + nx, mx - nx]), np.concatenate([my + ny, my - ny])
 
 
-def relate(a: Shape, b: Shape) -> Relation:
-    """Relation of polygon ``a`` and geometry ``b`` (point, line or polygon types)."""
-    pa = Polygon(a)
+def relate(a, b: Shape) -> Relation:
+    """Relation of polygon ``a`` (a Shape or prepared Polygon) and geometry ``b``."""
+    full = a if isinstance(a, Polygon) else Polygon(a)
+    if len(b.xs) == 0:
+        return Relation(False, False, False, False, False)
+    bx0, by0, bx1, by1 = float(np.min(b.xs)), float(np.min(b.ys)), float(np.max(b.xs)), float(np.max(b.ys))
+    pa = full.strip(bx0, by0, by1)
+    near = pa.box(bx0, by0, bx1, by1)
     if b.kind in ("Point", "MultiPoint"):
         cls = pa.locate(b.xs, b.ys)
         inter = bool((cls == INTERIOR).any())
@@ -222,7 +263,7 @@ def relate(a: Shape, b: Shape) -> Relation:
         )
     if b.kind in ("LineString", "MultiLineString"):
         x1, y1, x2, y2, _ = b.edges(closed=False)
-        mx, my, touched = _split_pieces(x1, y1, x2, y2, pa)
+        mx, my, touched = _split_pieces(x1, y1, x2, y2, near)
         cls = pa.locate(mx, my) if len(mx) else pa.locate(b.xs, b.ys)
         inter = bool((cls == INTERIOR).any())
         outside = bool((cls == EXTERIOR).any())
@@ -231,20 +272,22 @@ def relate(a: Shape, b: Shape) -> Relation:
             a_contains_b=inter and not outside, b_contains_a=False, b_outside_a=outside,
         )
     pb = Polygon(b)
-    bx1, by1, bx2, by2 = pb.x1, pb.y1, pb.x2, pb.y2
-    mbx, mby, touched_b = _split_pieces(bx1, by1, bx2, by2, pa)
+    ex1, ey1, ex2, ey2 = pb.x1, pb.y1, pb.x2, pb.y2
+    mbx, mby, touched_b = _split_pieces(ex1, ey1, ex2, ey2, near)
     b_cls = pa.locate(mbx, mby)
-    max_, may_, touched_a = _split_pieces(pa.x1, pa.y1, pa.x2, pa.y2, pb)
+    # Only A's edges inside B's box can reach B; the rest lie outside B.
+    max_, may_, touched_a = _split_pieces(near.x1, near.y1, near.x2, near.y2, pb)
     a_cls = pb.locate(max_, may_)
+    a_beyond = not full.covers_box(bx0, by0, bx1, by1)
     meet = bool((b_cls == INTERIOR).any() or (a_cls == INTERIOR).any())
     if not meet and (b_cls == BOUNDARY).any():
         # Shared boundary only: the interiors meet when a point just beside
         # B's rings lies inside both.
-        sx, sy = _offset_samples(bx1, by1, bx2, by2)
+        sx, sy = _offset_samples(ex1, ey1, ex2, ey2)
         both = (pa.locate(sx, sy) == INTERIOR) & (pb.locate(sx, sy) == INTERIOR)
         meet = bool(both.any())
     b_out = bool((b_cls == EXTERIOR).any())
-    a_out = bool((a_cls == EXTERIOR).any())
+    a_out = a_beyond or bool((a_cls == EXTERIOR).any())
     intersects = touched_a or touched_b or meet or bool((b_cls != EXTERIOR).any()) \
         or bool((a_cls != EXTERIOR).any())
     a_in_b_interior = bool((a_cls == INTERIOR).any())
@@ -257,6 +300,7 @@ def relate(a: Shape, b: Shape) -> Relation:
     )
 
 
-def distance(a: Shape, b: Shape) -> float:
+def distance(a, b: Shape) -> float:
     """Planar distance from polygon ``a`` to the points of ``b``: 0 inside or on a ring."""
-    return float(Polygon(a).distance(b.xs, b.ys).min()) if len(b.xs) else float("inf")
+    pa = a if isinstance(a, Polygon) else Polygon(a)
+    return float(pa.distance(b.xs, b.ys).min()) if len(b.xs) else float("inf")
