@@ -101,20 +101,37 @@ def tract_index(spark: SparkSession, data_dir: str) -> BandIndex:
     return _index(spark, data_dir, TRACTS, "name")
 
 
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A table written once per session and input folder, then scanned by every job."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "trip_data"), name)
+    if key not in _SHARED:
+        _SHARED[key] = materialize(build(), name)
+    return _SHARED[key]
+
+
 def zoned_clean_trips(spark: SparkSession, data_dir: str, materialized: bool = True) -> DataFrame:
-    """Clean trips with ``pickup_zone`` and ``dropoff_zone``, labelled once.
+    """Clean trips with ``pickup_zone`` and ``dropoff_zone``.
 
-    Materialized by default: the trip-fare join and the lookups then run
-    once however many reports read the result.
+    Materialized by default, once per session: the lookups then run once
+    however many reports read the result. ``materialized=False`` returns the
+    lazy plan for jobs that read it only once.
     """
-    index = district_index(spark, data_dir)
-    trips = clean_trip_rows(spark, data_dir)
-    zoned = label_points(trips, index, "pickup_x", "pickup_y", "pickup_zone")
-    zoned = label_points(zoned, index, "dropoff_x", "dropoff_y", "dropoff_zone")
-    return materialize(zoned) if materialized else zoned
+    def build() -> DataFrame:
+        index = district_index(spark, data_dir)
+        trips = clean_trip_rows(spark, data_dir)
+        zoned = label_points(trips, index, "pickup_x", "pickup_y", "pickup_zone")
+        return label_points(zoned, index, "dropoff_x", "dropoff_y", "dropoff_zone")
+
+    return _shared(spark, data_dir, "zoned-trips", build) if materialized else build()
 
 
 def gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Idle gaps of clean trips labelled by the earlier drop-off's district, materialized."""
-    zoned = zoned_clean_trips(spark, data_dir)
-    return materialize(idle_gaps(zoned.drop("pickup_zone"), zone_col="dropoff_zone"))
+    """Idle gaps of clean trips labelled by the earlier drop-off's district, written once per session."""
+    def build() -> DataFrame:
+        zoned = zoned_clean_trips(spark, data_dir)
+        return idle_gaps(zoned.drop("pickup_zone"), zone_col="dropoff_zone")
+
+    return _shared(spark, data_dir, "idle-gaps", build)
