@@ -84,3 +84,11 @@ def geojson_write_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_folder(spark, "geometry-collections") + "/layers"
     gj.write_collections(out, "layer", path)
     return out.select("layer", "n_geometries", "collection")
+
+
+FEATURE_PROPERTIES_SQL = """
+SELECT feature_id, json_extract_string(body, '$.properties.kind') AS kind,
+       CASE WHEN json_type(body, '$.properties.capacity') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract_string(body, '$.properties.capacity') AS INTEGER) IS NOT NULL
+            THEN CAST(json_extract_string(body, '$.properties.capacity') AS INTEGER) END AS capacity
+FROM geo_features"""
