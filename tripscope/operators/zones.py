@@ -214,14 +214,21 @@ def zone_flow_matrix(zoned: DataFrame) -> DataFrame:
     return zoned.groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("n"))
 
 
-def trips_by_zone(stages: dict[str, DataFrame], index: BandIndex) -> DataFrame:
-    """Trip counts by drop-off zone for each named stage: ``stage, zone, n``."""
-    out = None
-    for stage, trips in stages.items():
-        counts = (
-            label_points(trips.select("dropoff_x", "dropoff_y"), index, "dropoff_x", "dropoff_y", "zone")
-            .groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(stage).alias("stage"), "zone", "n")
-        )
-        out = counts if out is None else out.unionByName(counts)
-    return out
+def trips_by_zone(trips: DataFrame, stages: dict[str, Column], index: BandIndex) -> DataFrame:
+    """Trip counts by drop-off zone for nested stages of one trip table: ``stage, zone, n``.
+
+    ``stages`` maps a stage name to the condition its trips meet. Points are
+    labelled once and every stage is counted in the same aggregation; zones
+    a stage never reaches are left out.
+    """
+    cols = [c.alias(f"_s{i}") for i, c in enumerate(stages.values())]
+    staged = trips.select("dropoff_x", "dropoff_y", *cols)
+    labelled = label_points(staged, index, "dropoff_x", "dropoff_y", "zone")
+    counts = labelled.groupBy("zone").agg(*[
+        F.count(F.when(F.col(f"_s{i}"), F.lit(1))).alias(f"_n{i}") for i in range(len(stages))
+    ])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(f"_n{i}").alias("n")) for i, name in enumerate(stages)
+    ]))
+    out = counts.select("zone", rows.alias("r")).select("r.stage", "zone", "r.n")
+    return out.where(F.col("n") > 0)

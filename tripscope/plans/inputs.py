@@ -87,7 +87,8 @@ def _index(spark: SparkSession, data_dir: str, file_name: str, label: str) -> Ba
     """Band index of one layer, built once per session and layer source."""
     key = (spark.sparkContext.applicationId, table_path(data_dir, "zone_documents"), file_name, label)
     if key not in _INDEXES:
-        _INDEXES[key] = build_band_index(load_zone_layer(zone_docs(spark, data_dir), file_name, label))
+        layer = materialize(load_zone_layer(zone_docs(spark, data_dir), file_name, label), "zone-layer")
+        _INDEXES[key] = build_band_index(layer)
     return _INDEXES[key]
 
 

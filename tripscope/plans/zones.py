@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators import zones
-from tripscope.operators.cleaning import filter_duration, filter_missing_coords
+from tripscope.operators.cleaning import filter_duration
 from tripscope.plans.inputs import (
     DISTRICTS, TRACTS, clean_trip_rows, district_index, tract_index, typed_trips,
     zone_docs, zoned_clean_trips,
@@ -52,8 +52,10 @@ def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-off zone counts after the duration filter ("duration") and after cleaning ("coords")."""
     duration = filter_duration(typed_trips(spark, data_dir))
-    stages = {"duration": duration, "coords": filter_missing_coords(duration)}
-    return zones.trips_by_zone(stages, district_index(spark, data_dir))
+    coords = (F.col("pickup_x") != 0) & (F.col("pickup_y") != 0) & (F.col("dropoff_x") != 0) \
+        & (F.col("dropoff_y") != 0)
+    stages = {"duration": F.lit(True), "coords": coords}
+    return zones.trips_by_zone(duration, stages, district_index(spark, data_dir))
 
 
 # DuckDB reference SQL of the deterministic jobs above (checked by the tests).
