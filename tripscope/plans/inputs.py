@@ -105,7 +105,7 @@ def tract_index(spark: SparkSession, data_dir: str) -> BandIndex:
 _SHARED: dict[tuple, DataFrame] = {}
 
 
-def _shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+def shared_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """A table written once per session and input folder, then scanned by every job."""
     key = (spark.sparkContext.applicationId, table_path(data_dir, "trip_data"), name)
     if key not in _SHARED:
@@ -126,7 +126,7 @@ def zoned_clean_trips(spark: SparkSession, data_dir: str, materialized: bool = T
         zoned = label_points(trips, index, "pickup_x", "pickup_y", "pickup_zone")
         return label_points(zoned, index, "dropoff_x", "dropoff_y", "dropoff_zone")
 
-    return _shared(spark, data_dir, "zoned-trips", build) if materialized else build()
+    return shared_table(spark, data_dir, "zoned-trips", build) if materialized else build()
 
 
 def gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +135,4 @@ def gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         zoned = zoned_clean_trips(spark, data_dir)
         return idle_gaps(zoned.drop("pickup_zone"), zone_col="dropoff_zone")
 
-    return _shared(spark, data_dir, "idle-gaps", build)
+    return shared_table(spark, data_dir, "idle-gaps", build)
