@@ -92,3 +92,44 @@ SELECT feature_id, json_extract_string(body, '$.properties.kind') AS kind,
              AND TRY_CAST(json_extract_string(body, '$.properties.capacity') AS INTEGER) IS NOT NULL
             THEN CAST(json_extract_string(body, '$.properties.capacity') AS INTEGER) END AS capacity
 FROM geo_features"""
+
+
+GEOMETRY_AREA_SQL = """
+WITH f AS (
+  SELECT feature_id, json_extract(CAST(body AS JSON), '$.geometry') AS g
+  FROM geo_features WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+),
+typed AS (
+  SELECT feature_id, json_extract_string(g, '$.type') AS t,
+         CASE json_extract_string(g, '$.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(g, '$.coordinates') AS DOUBLE[][][])]
+           WHEN 'MultiPolygon' THEN CAST(json_extract(g, '$.coordinates') AS DOUBLE[][][][])
+         END AS parts
+  FROM f
+  WHERE g IS NOT NULL AND json_type(g) <> 'NULL'
+),
+rings AS (
+  SELECT feature_id, p, r, parts[p][r] AS ring
+  FROM (SELECT *, unnest(generate_series(1, len(parts))) AS p FROM typed WHERE parts IS NOT NULL) a,
+       LATERAL (SELECT unnest(generate_series(1, len(a.parts[a.p]))) AS r) b
+),
+terms AS (
+  SELECT feature_id, p, r, len(ring) AS n,
+         (ring[i][1] - ring[1][1]) * (ring[(i % len(ring)) + 1][2] - ring[1][2])
+         - (ring[(i % len(ring)) + 1][1] - ring[1][1]) * (ring[i][2] - ring[1][2]) AS t
+  FROM rings, LATERAL (SELECT unnest(generate_series(1, len(ring))) AS i) v
+),
+ring_area AS (
+  SELECT feature_id, p, r, CASE WHEN max(n) < 3 THEN 0.0 ELSE abs(sum(t)) / 2.0 END AS a
+  FROM terms GROUP BY 1, 2, 3
+),
+areas AS (
+  SELECT feature_id, sum(CASE WHEN r = 1 THEN a ELSE -a END) AS area FROM ring_area GROUP BY 1
+)
+SELECT f.feature_id,
+       CASE WHEN f.g IS NULL OR json_type(f.g) = 'NULL' THEN NULL
+            WHEN json_extract_string(f.g, '$.type') NOT IN
+                 ('Point', 'MultiPoint', 'LineString', 'MultiLineString', 'Polygon', 'MultiPolygon') THEN NULL
+            WHEN json_extract_string(f.g, '$.type') IN ('Polygon', 'MultiPolygon') THEN coalesce(a.area, 0.0)
+            ELSE 0.0 END AS area
+FROM f LEFT JOIN areas a USING (feature_id)"""
