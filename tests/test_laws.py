@@ -181,3 +181,18 @@ def test_conflict_totals_agree(spark, sf001):
     by_zone = idle.conflicts_by_zone(spark, sf001).agg(F.sum("n")).first()[0] or 0
     total = idle.conflicts_total(spark, sf001).first()[0]
     assert by_driver == by_zone == total
+
+
+def test_feature_lines_export_round_trips(spark, sf001):
+    parsed = gj.parse_feature_lines(inputs.geo_features(spark, sf001))
+    objects = parsed.where(F.col("reject_reason").isNull())
+    geom = gj.decode_geometry(F.try_variant_get(F.col("feature"), "$.geometry", "variant"))
+    rows = objects.select("layer", "feature_id",
+                          gj.feature_json(F.col("feature"), F.col("raw_id"), gj.encode_geometry(geom)).alias("json"))
+    path = job_folder(spark, "feature-lines") + "/layers"
+    gj.write_feature_lines(rows, "layer", "feature_id", "json", path)
+    back = gj.parse_feature_lines(spark.read.text(path).withColumnRenamed("value", "body"))
+    assert back.where(F.col("reject_reason").isNotNull()).count() == 0
+    assert back.count() == rows.count()
+    per_layer = {r["layer"]: r["count"] for r in back.groupBy("layer").count().collect()}
+    assert per_layer == {r["layer"]: r["count"] for r in rows.groupBy("layer").count().collect()}

@@ -237,3 +237,15 @@ def write_collections(collections: DataFrame, group_col: str, path: str) -> None
     collections.select(group_col, "collection").repartition(group_col).write.mode("overwrite").partitionBy(
         group_col
     ).text(path)
+
+
+def write_feature_lines(rows: DataFrame, group_col: str, order_col: str, json_col: str, path: str) -> None:
+    """Export features one JSON text per line, in ``group_col=value`` folders.
+
+    The scalable export for large layers: rows are range-partitioned by
+    (group, order), so many tasks write ordered part files of one layer in
+    parallel, and reading a layer's part files in name order gives its
+    features in ``order_col`` order. Nothing is gathered into one value.
+    """
+    ordered = rows.repartitionByRange(group_col, order_col).sortWithinPartitions(group_col, order_col)
+    ordered.select(group_col, json_col).write.mode("overwrite").partitionBy(group_col).text(path)
