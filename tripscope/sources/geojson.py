@@ -234,7 +234,7 @@ def collect_collection(df: DataFrame, group_col: str, order_col: str, json_col:
 
 def write_collections(collections: DataFrame, group_col: str, path: str) -> None:
     """Write one text file per group value (partition folder ``group_col=value``)."""
-    collections.select(group_col, "collection").repartition(group_col).write.mode("overwrite").partitionBy(
+    collections.select(group_col, "collection").repartition(group_col).write.mode("errorifexists").partitionBy(
         group_col
     ).text(path)
 
@@ -248,4 +248,4 @@ def write_feature_lines(rows: DataFrame, group_col: str, order_col: str, json_co
     features in ``order_col`` order. Nothing is gathered into one value.
     """
     ordered = rows.repartitionByRange(group_col, order_col).sortWithinPartitions(group_col, order_col)
-    ordered.select(group_col, json_col).write.mode("overwrite").partitionBy(group_col).text(path)
+    ordered.select(group_col, json_col).write.mode("errorifexists").partitionBy(group_col).text(path)

@@ -82,8 +82,8 @@ def scan_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one CSV folder: a header line per file and no index column."""
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a new CSV folder: a header line per file and no index column."""
+    df.write.mode("errorifexists").options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from tripscope.operators.ingest import fail_on_bad_rows, with_parse_outcome
 from tripscope.schemas import TYPED_COLUMNS
 
 
-def write_parse_outcome(merged: DataFrame, path: str, fail_fast: bool = False) -> None:
+def write_parse_outcome(merged: DataFrame, path: str, fail_fast: bool = False,
+                        mode: str = "errorifexists") -> None:
     """Type merged rows in one pass and write typed and rejected rows together.
 
     The table is partitioned by ``outcome`` ("typed" or "rejected"), so each
@@ -21,17 +22,21 @@ def write_parse_outcome(merged: DataFrame, path: str, fail_fast: bool = False) -
     outcome = with_parse_outcome(merged)
     if fail_fast:
         outcome = fail_on_bad_rows(outcome)
-    write_outcome_rows(outcome, path)
+    write_outcome_rows(outcome, path, mode)
 
 
-def write_outcome_rows(outcome: DataFrame, path: str) -> None:
-    """Write a ``with_parse_outcome`` result to ``path``, partitioned by ``outcome``."""
+def write_outcome_rows(outcome: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a ``with_parse_outcome`` result to ``path``, partitioned by ``outcome``.
+
+    The path must be new unless ``mode`` says otherwise; a stream passes
+    "overwrite" to replace a batch folder it wrote itself before a restart.
+    """
     ok = F.size("parse_errors") == 0
     cols = [F.when(~ok, F.col("raw")).alias("raw")]
     cols += [F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS]
     cols += [F.when(~ok, F.col("parse_errors")).alias("parse_errors"),
              F.when(ok, F.lit("typed")).otherwise(F.lit("rejected")).alias("outcome")]
-    outcome.select(*cols).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    outcome.select(*cols).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:

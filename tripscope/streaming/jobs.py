@@ -82,7 +82,7 @@ def stream_ingest(trips: DataFrame, fares: DataFrame, out_dir: str, checkpoint:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         outcome, cached = with_batch_ids(with_parse_outcome(batch), batch_id)
-        write_outcome_rows(outcome, f"{out_dir}/parsed/batch={batch_id}")
+        write_outcome_rows(outcome, f"{out_dir}/parsed/batch={batch_id}", mode="overwrite")
         cached.unpersist()
 
     return _run(merged.writeStream.foreachBatch(write_batch), checkpoint)
