@@ -12,7 +12,7 @@ from tripscope.plans.inputs import zoned_clean_trips
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean-trip pickups per pickup district, weekday and hour."""
-    return demand.zone_hour_demand(zoned_clean_trips(spark, data_dir, materialized=False))
+    return demand.zone_hour_demand(zoned_clean_trips(spark, data_dir))
 
 
 def driver_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:

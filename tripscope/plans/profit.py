@@ -23,8 +23,8 @@ def profit_by_vendor_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.profit_by_vendor_hour(clean_trip_rows(spark, data_dir))
 
 
-def _zone_hour(spark: SparkSession, data_dir: str, materialized: bool = False) -> DataFrame:
-    return pf.profit_by_zone_hour(filter_intra_zone(zoned_clean_trips(spark, data_dir, materialized)))
+def _zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.profit_by_zone_hour(filter_intra_zone(zoned_clean_trips(spark, data_dir)))
 
 
 def profit_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:

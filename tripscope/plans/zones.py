@@ -41,12 +41,12 @@ def zone_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_intra_zone(spark: SparkSession, data_dir: str, exclude_na: bool = False) -> DataFrame:
-    zoned = zoned_clean_trips(spark, data_dir, materialized=False)
+    zoned = zoned_clean_trips(spark, data_dir)
     return zones.filter_intra_zone(zoned, exclude_na).select(*TYPED_COLUMNS, "zone")
 
 
 def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.zone_flow_matrix(zoned_clean_trips(spark, data_dir, materialized=False))
+    return zones.zone_flow_matrix(zoned_clean_trips(spark, data_dir))
 
 
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
