@@ -1,7 +1,7 @@
 """A small causal self-attention model over subword ids, trained and run in numpy.
 
 Subword ids fall into classes: the most frequent ids each have their own, the
-others share classes by frequency. The model predicts the class of the next id
+others share a class with ids that stand between similar neighbours. The model predicts the class of the next id
 from a window of earlier ones; within its class an id has its share of the
 class's count. So every text has a proper probability at a cost that doesn't
 grow with the vocabulary.
@@ -16,8 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES = 64
-WIDTH = 16
+CLASSES = 256
+#: Classes of a single id.
+OWN_CLASSES = 96
+WIDTH = 24
 WINDOW = 32
 CONTEXT = 8
 #: Ids scored per window.
@@ -26,23 +28,35 @@ STRIDE = WINDOW - CONTEXT
 BATCH_WINDOWS = 64
 
 
-def id_classes(ids: np.ndarray, vocabulary: int, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
+def id_classes(ids: np.ndarray, vocabulary: int, neighbours: int = 128, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """The class of each id, and the logarithm of its share in the class.
 
-    The last id of the vocabulary is the end of a text. A quarter of the
-    classes are shared, about equally often each.
+    The last id of the vocabulary is the end of a text. Beyond the
+    ``OWN_CLASSES`` most frequent, ids are grouped by k-means over how often each
+    frequent id stands before and after them.
     """
     counts = np.bincount(ids, minlength=vocabulary) + 0.01
     counts[-1] += 1
     rank = np.argsort(-counts, kind="stable")
     rank = np.concatenate([[vocabulary - 1], rank[rank != vocabulary - 1]])
-    own = min(classes * 3 // 4, vocabulary)
+    column = np.full(vocabulary, neighbours - 1)
+    column[rank[:neighbours - 1]] = np.arange(min(neighbours - 1, vocabulary))
+    seen = np.zeros(vocabulary * 2 * neighbours, np.float32)
+    np.add.at(seen, ids[1:] * (2 * neighbours) + column[ids[:-1]], 1)
+    np.add.at(seen, ids[:-1] * (2 * neighbours) + neighbours + column[ids[1:]], 1)
+    rest = rank[OWN_CLASSES:]
+    seen = seen.reshape(vocabulary, -1)[rest]
+    usual = seen.sum(axis=0) / max(seen.sum(), 1)
+    seen = np.sqrt((seen + 2 * usual) / (seen.sum(axis=1, keepdims=True) + 2))
+    centres, group = seen[:CLASSES - OWN_CLASSES].copy(), np.zeros(len(rest), np.int64)
+    for _ in range(rounds if len(rest) else 0):
+        group = np.argmax(seen @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
+        for k in np.unique(group):
+            centres[k] = np.average(seen[group == k], axis=0, weights=counts[rest[group == k]])
     kind = np.empty(vocabulary, np.int64)
-    kind[rank[:own]] = np.arange(own)
-    rest = np.cumsum(counts[rank[own:]])
-    if len(rest):
-        kind[rank[own:]] = own + np.minimum((rest / rest[-1] * (classes - own)).astype(np.int64), classes - own - 1)
-    share = np.log(counts) - np.log(np.maximum(np.bincount(kind, counts, classes), 1e-9))[kind]
+    kind[rank[:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, vocabulary))
+    kind[rest] = OWN_CLASSES + group
+    share = np.log(counts) - np.log(np.maximum(np.bincount(kind, counts, CLASSES), 1e-9))[kind]
     return kind, share.astype(np.float32)
 
 
@@ -111,7 +125,7 @@ class AttentionModel:
 _CAUSAL = np.where(np.arange(WINDOW) <= np.arange(STRIDE)[:, None] + CONTEXT, 0, -1e9).astype(np.float32)
 
 
-def fit_attention(ids: np.ndarray, ends: np.ndarray, vocabulary: int, steps: int = 600, batch: int = 96,
+def fit_attention(ids: np.ndarray, ends: np.ndarray, vocabulary: int, steps: int = 800, batch: int = 96,
                   rate: float = 0.01, seed: int = 7) -> AttentionModel:
     """Train on windows of the given texts by Adam; without texts every class is equally likely."""
     draw = np.random.default_rng(seed)
