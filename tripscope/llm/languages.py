@@ -96,6 +96,8 @@ class PhraseModel:
                 move = table[state[:n] * letters + coded[start[:n] + i]]
                 state[:n] = move >> 1
                 count[:n] += move & 1
+            # After a letter that the language never has, the next phrase has not begun.
+            count -= state == 0
             found[:, k] = np.bincount(row, count, len(size))
         return found
 
