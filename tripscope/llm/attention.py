@@ -113,7 +113,7 @@ class AttentionModel:
             at = first[own][:, None] + np.arange(STRIDE)
             scored = at < end[own][:, None]
             at = np.minimum(at, len(ids) - 1)
-            hit = logits[np.arange(len(logits)), classes[at].ravel()]
+            hit = logits.ravel()[np.arange(0, logits.size, CLASSES) + classes[at].ravel()]
             np.exp(logits, out=logits)
             gain = (hit - np.log(logits @ np.ones(CLASSES, np.float32))).reshape(at.shape) + self.share[ids[at]]
             scores[own] = np.where(scored, gain, 0).sum(axis=1, dtype=np.float64)

@@ -26,7 +26,7 @@ from tripscope.session import materialize
 MIN_WORDS = 50
 ANCHOR_WORDS = 10
 
-_RUNS = "doc_id long, text_key long, seed long, run long, start int, n int"
+_RUNS = "doc_id long, text_key int, seed long, run long, start int, n int"
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -104,7 +104,7 @@ def _run_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 def _keyed(docs: DataFrame) -> DataFrame:
     """All columns as ``doc``, beside the keys of a text; ``text_key`` tells texts of a repeated id apart."""
     return docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64("text").alias("text_key"))
+                       F.hash("text").alias("text_key"))
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -119,10 +119,9 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # Equal runs are one row from here on, however many documents hold them.
     distinct = runs.groupBy("seed", "run").agg(
         F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first"), F.max("doc_id").alias("last_doc"))
-    distinct = materialize(distinct, "distinct-runs")
     seeds = distinct.groupBy("seed").agg(F.count("*").alias("runs"), F.min("first.doc_id").alias("a"),
                                          F.max("last_doc").alias("b")).where("a < b")
-    shared = distinct.join(seeds.select("seed", "runs"), "seed")
+    shared = materialize(distinct.drop("last_doc").join(seeds.select("seed", "runs"), "seed"), "shared-runs")
     alone = shared.where("runs = 1").select(
         "seed", "run", F.array(F.struct(F.lit(0).alias("i"), F.col("first.doc_id").alias("doc"))).alias("firsts"))
 

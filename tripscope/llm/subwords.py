@@ -80,17 +80,19 @@ class Subwords:
             known = self.cache
         place = np.searchsorted(known["hash"], words.hashes)
         new = np.flatnonzero(np.append(known["hash"], np.uint64(0))[place] != words.hashes)
-        new = new[np.unique(words.hashes[new], return_index=True)[1]]
         if len(new):
-            raw = words.data.tobytes()
+            fresh, first, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+            raw, at = words.data.tobytes(), place[new][first]
             ids, sizes = self.encode_pieces([b" " + raw[a:b] for a, b in zip(
-                words.starts[new].tolist(), words.ends[new].tolist(), strict=True)])
-            at = np.searchsorted(known["hash"], words.hashes[new])
-            known["hash"] = np.insert(known["hash"], at, words.hashes[new])
+                words.starts[new[first]].tolist(), words.ends[new[first]].tolist(), strict=True)])
+            # Each word moves up by the new ones put in before it.
+            moved = np.cumsum(np.bincount(at, minlength=len(known["hash"]) + 1))
+            place = place + moved[place]
+            place[new] = (at + np.arange(len(at)))[which]
+            known["hash"] = np.insert(known["hash"], at, fresh)
             known["begin"] = np.insert(known["begin"], at, len(known["ids"]) + np.cumsum(sizes) - sizes)
             known["n"] = np.insert(known["n"], at, sizes)
             known["ids"] = np.append(known["ids"], ids)
-            place = np.searchsorted(known["hash"], words.hashes)
         begin, n = known["begin"][place], known["n"][place]
         at = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
         return known["ids"][at], n

@@ -40,8 +40,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd base and of its inverse, modulo 2**64."""
-    return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b, np.uint64)]))
-                 for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    found = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        power, size = np.ones(n, np.uint64), 1
+        while size < n:
+            more = min(size, n - size)
+            np.multiply(power[:more], np.uint64(pow(base, size, 1 << 64)), out=power[size:size + more])
+            size += more
+        found.append(power)
+    return found[0], found[1]
 
 
 class SpanHashes:
