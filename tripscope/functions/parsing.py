@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Timestamp text: exactly yyyy-MM-dd HH:mm:ss with two-digit fields.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Decimal text with optional sign, fraction and exponent, or NaN / Infinity,
 # with surrounding white space allowed.
-DOUBLE_PATTERN = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|NaN|Infinity)\s*$"
+DOUBLE_PATTERN = r"^\s*[+-]?(\d+\.?\d*([eE][+-]?\d+)?|\.\d+([eE][+-]?\d+)?|NaN|Infinity)\s*\z"
 # Integer text: optional sign and digits only.
-INT_PATTERN = r"^[+-]?\d+$"
+INT_PATTERN = r"^[+-]?\d+\z"
 
 
 def parse_timestamp(text: Column) -> tuple[Column, Column]:

@@ -43,10 +43,17 @@ def filter_bbox(trips: DataFrame, box: tuple[float, float, float, float] = CITY_
 def sample_rows(df: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (no replacement).
 
-    Bernoulli sampling per partition: no shuffle, repeatable for the same
-    seed, input and partitioning.
+    A row is drawn by a hash of its values, the seed and its number among equal
+    rows, so the same input gives the same sample however it is partitioned.
+    Equal rows are counted before they are shuffled, and numbered in blocks.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    block = 10_000
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(block).cast("long"))))
+    last = F.least(F.col("_from") + block, F.col("_n")) - 1
+    rows = blocks.withColumn("_i", F.explode(F.sequence(F.col("_from"), last)))
+    u = F.xxhash64(*df.columns, "_i", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    return rows.where(u < fraction).select(*df.columns)
 
 
 def sample_drivers(trips: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:

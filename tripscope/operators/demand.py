@@ -27,7 +27,8 @@ def zone_hour_demand(zoned: DataFrame) -> DataFrame:
 
 
 def _day(ts: str):
-    return F.to_date(F.timestamp_seconds(F.unix_seconds(F.col(ts))))
+    """The UTC day, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86_400).cast("int"))
 
 
 def driver_day_summary(trips: DataFrame, gaps: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:

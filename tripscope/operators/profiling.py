@@ -33,11 +33,11 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def density_grid(trips: DataFrame, cell: float = 0.01) -> DataFrame:
     """Pickups and drop-offs per square grid cell: ``end, cell_x, cell_y, n``.
 
-    NaN and infinite coordinates are left out; cells are floor(coordinate / cell).
+    Cells are floor(coordinate / cell). NaN coordinates are left out; infinite
+    ones count in the outermost cell that a long can number.
     """
     def end(name: str, x: str, y: str) -> DataFrame:
-        ok = ~F.isnan(x) & ~F.isnan(y) & (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))
-        return trips.where(ok).select(
+        return trips.where(~F.isnan(x) & ~F.isnan(y)).select(
             F.lit(name).alias("end"),
             F.floor(F.col(x) / cell).cast("long").alias("cell_x"),
             F.floor(F.col(y) / cell).cast("long").alias("cell_y"),

@@ -7,8 +7,8 @@ FeatureCollection. Points are labelled with the containing zone of lowest
 The lookup is an ordinary broadcast hash join. Polygon edges are cut into
 horizontal latitude bands; each band row holds the few edges that cross it.
 A point joins the one band row of its latitude and counts, per polygon part,
-the band edges its eastward ray crosses (even-odd rule; holes are rings of
-the same part, so a point in a hole is outside). No Python runs and no trip
+the band edges its eastward ray crosses: an odd number of the shell's, and of
+no hole's, means inside. No Python runs and no trip
 is shuffled: the trip side streams through the join, and the band table's
 size is counted before it is broadcast.
 """
@@ -34,6 +34,8 @@ def feature_layer(docs: DataFrame, file_name: str) -> DataFrame:
     Fails the job when the document does not qualify as a FeatureCollection.
     """
     source = docs.where(F.col("file_name") == file_name)
+    if source.isEmpty():
+        raise ValueError(f"zone layer {file_name} is missing")
     features, rejected = read_feature_collections(source)
     bad = rejected.first()
     if bad is not None:
@@ -95,8 +97,8 @@ class BandIndex:
     ``parts``, an array with one entry per polygon part crossing the band:
     ``struct<priority, part, label, xmin, xmax, edges>``, where ``xmin`` and
     ``xmax`` bound the part's edges in the band and ``edges`` is an array of
-    ``struct<y1, y2, x1, k>`` (``k`` the inverse slope of the never
-    horizontal edge). ``entries`` is the total number of edge entries,
+    ``struct<y1, y2, x1, k, ring>`` (``k`` the inverse slope of the never
+    horizontal edge, ``ring`` 0 for the shell). ``entries`` is the total number of edge entries,
     checked before the table is broadcast.
     """
 
@@ -105,7 +107,7 @@ class BandIndex:
     entries: int
 
     def band_of(self, y: Column) -> Column:
-        finite = F.abs(y) < F.lit(1.0e6)
+        finite = F.abs(y) < F.lit(float("inf"))
         return F.when(finite, F.floor(y / F.lit(self.height)).cast("long"))
 
 
@@ -121,9 +123,9 @@ def build_band_index(zones: DataFrame, height: float = 0.001, max_bands: int = 4
     """
     polys = zones.where(F.col("geometry.type").isin(*AREA_TYPES))
     parts = polys.select("priority", "label", F.posexplode("geometry.parts").alias("part", "rings"))
-    rings = parts.select("priority", "label", "part", F.explode("rings").alias("ring"))
-    edges = rings.select("priority", "label", "part", F.explode(ring_edges(F.col("ring"))).alias("e"))
-    edges = edges.select("priority", "label", "part", "e.*").where(
+    rings = parts.select("priority", "label", "part", F.posexplode("rings").alias("ring_no", "ring"))
+    edges = rings.select("priority", "label", "part", "ring_no", F.explode(ring_edges(F.col("ring"))).alias("e"))
+    edges = edges.select("priority", "label", "part", "ring_no", "e.*").where(
         F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull()
         & F.col("y2").isNotNull() & (F.col("y1") != F.col("y2"))
     )
@@ -135,7 +137,7 @@ def build_band_index(zones: DataFrame, height: float = 0.001, max_bands: int = 4
     b_hi = index.band_of(F.greatest("y1", "y2"))
     entry = F.struct(
         F.col("y1"), F.col("y2"), F.col("x1"),
-        ((F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("k"),
+        ((F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("k"), F.col("ring_no").alias("ring"),
     )
     spread = edges.where(b_lo.isNotNull() & b_hi.isNotNull()).select(
         "priority", "part", "label", F.least("x1", "x2").alias("xa"), F.greatest("x1", "x2").alias("xb"),
@@ -178,7 +180,16 @@ def label_points(df: DataFrame, index: BandIndex, x: str, y: str, out: str,
         return ((e["y1"] > py) != (e["y2"] > py)) & (px < e["x1"] + (py - e["y1"]) * e["k"])
 
     near = F.filter(F.col(edges_col), lambda p: (p["xmin"] <= px) & (px <= p["xmax"]))
-    inside = F.filter(near, lambda p: F.size(F.filter(p["edges"], crosses)) % 2 == 1)
+
+    def odd(crossed: Column, ring: Column) -> Column:
+        return F.size(F.filter(crossed, lambda e: e["ring"] == ring)) % 2 == 1
+
+    def within(crossed: Column) -> Column:
+        in_hole = F.exists(crossed, lambda e: (e["ring"] > 0) & odd(crossed, e["ring"]))
+        return odd(crossed, F.lit(0)) & ~in_hole
+
+    # The one-element array binds the crossed edges to a name, so they are found once.
+    inside = F.filter(near, lambda p: F.exists(F.array(F.filter(p["edges"], crosses)), within))
     best = F.array_min(F.transform(
         inside, lambda p: F.struct(p["priority"].alias("priority"), p["label"].alias("label"))))
     label = F.coalesce(best["label"], F.lit(default))

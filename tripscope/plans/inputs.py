@@ -9,7 +9,7 @@ from tripscope.operators.cleaning import clean_trips
 from tripscope.operators.ingest import join_trips_fares
 from tripscope.operators.timeline import idle_gaps
 from tripscope.operators.zones import BandIndex, build_band_index, label_points, load_zone_layer
-from tripscope.session import job_folder, materialize
+from tripscope.session import job_folder, materialize, table_version
 from tripscope.sources.typed_store import read_typed, write_parse_outcome
 from tripscope.sources.tables import read_fare_table, read_trip_table
 
@@ -34,12 +34,16 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_trips_fares(raw_trips(spark, data_dir), raw_fares(spark, data_dir))
 
 
+def input_version(spark: SparkSession, data_dir: str, *tables: str) -> tuple:
+    """Tells whether any of the tables was replaced since a result was kept."""
+    return tuple(table_version(spark, table_path(data_dir, name)) for name in tables)
+
+
 _PARSED: dict[tuple, str] = {}
 
 
 def _parsed_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, table_path(data_dir, "trip_data"),
-            table_path(data_dir, "trip_fare"))
+    return (spark.sparkContext.applicationId, input_version(spark, data_dir, "trip_data", "trip_fare"))
 
 
 def remember_parsed_table(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -85,7 +89,7 @@ _INDEXES: dict[tuple, BandIndex] = {}
 
 def _index(spark: SparkSession, data_dir: str, file_name: str, label: str) -> BandIndex:
     """Band index of one layer, built once per session and layer source."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "zone_documents"), file_name, label)
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir, "zone_documents"), file_name, label)
     if key not in _INDEXES:
         layer = materialize(load_zone_layer(zone_docs(spark, data_dir), file_name, label), "zone-layer")
         _INDEXES[key] = build_band_index(layer)
@@ -105,9 +109,10 @@ def tract_index(spark: SparkSession, data_dir: str) -> BandIndex:
 _SHARED: dict[tuple, DataFrame] = {}
 
 
-def shared_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """A table written once per session and input folder, then scanned by every job."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "trip_data"), name)
+def shared_table(spark: SparkSession, data_dir: str, name: str, build,
+                 tables: tuple[str, ...] = ("trip_data", "trip_fare", "zone_documents")) -> DataFrame:
+    """A table written once per session and state of its input ``tables``, then scanned by every job."""
+    key = (spark.sparkContext.applicationId, name, input_version(spark, data_dir, *tables))
     if key not in _SHARED:
         _SHARED[key] = materialize(build(), name)
     return _SHARED[key]

@@ -149,15 +149,14 @@ DURATION_HISTOGRAM_SQL = (_R.TYPED_WITH + f" SELECT {_R.HOURS_TRUNC_EXPR} AS h,
                           "FROM typed GROUP BY 1")
 FILTER_BBOX_SQL = (_R.CLEAN_WITH + " SELECT dropoff_x, dropoff_y, tip_amount FROM clean "
                    "WHERE dropoff_x > -74.2 AND dropoff_x < -73.6 AND dropoff_y > 40.5 AND dropoff_y < 41")
-DENSITY_GRID_SQL = _R.CLEAN_WITH + """
-SELECT 'pickup' AS "end", CAST(floor(pickup_x / 0.01) AS BIGINT) AS cell_x,
-       CAST(floor(pickup_y / 0.01) AS BIGINT) AS cell_y, count(*) AS n
-FROM clean WHERE NOT isnan(pickup_x) AND NOT isnan(pickup_y) AND isfinite(pickup_x) AND isfinite(pickup_y)
-GROUP BY 1, 2, 3
-UNION ALL
-SELECT 'dropoff', CAST(floor(dropoff_x / 0.01) AS BIGINT), CAST(floor(dropoff_y / 0.01) AS BIGINT), count(*)
-FROM clean WHERE NOT isnan(dropoff_x) AND NOT isnan(dropoff_y) AND isfinite(dropoff_x) AND isfinite(dropoff_y)
-GROUP BY 1, 2, 3"""
+def _cell_sql(coordinate: str) -> str:
+    return (f"CASE {coordinate} WHEN 'inf'::DOUBLE THEN 9223372036854775807 WHEN '-inf'::DOUBLE THEN -9223372036854775808 "
+            f"ELSE CAST(floor({coordinate} / 0.01) AS BIGINT) END")
+
+
+DENSITY_GRID_SQL = _R.CLEAN_WITH + " UNION ALL ".join(f"""
+SELECT '{end}' AS "end", {_cell_sql(end + "_x")} AS cell_x, {_cell_sql(end + "_y")} AS cell_y, count(*) AS n
+FROM clean WHERE NOT isnan({end}_x) AND NOT isnan({end}_y) GROUP BY 1, 2, 3""" for end in ("pickup", "dropoff"))
 # Typed-trip queries compared without trip_id, whose values are open.
 TYPED_TRIPS_SQL = _R.TYPED_WITH + " SELECT * EXCLUDE (trip_id) FROM typed"
 CLEAN_TRIPS_SQL = _R.CLEAN_WITH + " SELECT * EXCLUDE (trip_id) FROM clean"

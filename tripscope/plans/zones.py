@@ -12,13 +12,14 @@ from tripscope.plans.inputs import (
     zone_docs, zoned_clean_trips,
 )
 from tripscope.schemas import TYPED_COLUMNS
+from tripscope.session import materialize
 from tripscope.plans import reference_ctes as _R
 
 
 def load_zone_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district layer: ordinal, id, borough, borough_code, area, priority."""
+    """The district layer, written as a table: ordinal, id, borough, borough_code, area, priority."""
     layer = zones.load_zone_layer(zone_docs(spark, data_dir), DISTRICTS, "borough")
-    return layer.select("ordinal", "id", "borough", "borough_code", "area", "priority")
+    return materialize(layer.select("ordinal", "id", "borough", "borough_code", "area", "priority"), "district-layer")
 
 
 def zone_priority(spark: SparkSession, data_dir: str) -> DataFrame:

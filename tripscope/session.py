@@ -27,6 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Name, size and change time of the files at ``path``; it changes when the table is replaced."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return tuple((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh output folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tripscope/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.schemas import (
-    FARE_COLUMNS, MERGED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA,
+    FARE_COLUMNS, MERGED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, all_string_schema,
 )
 
 
@@ -16,7 +16,8 @@ def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_fare_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet fare table and name its 11 columns by position."""
-    return rename_fare_columns(spark.read.parquet(path))
+    names = spark.read.parquet(path).columns
+    return rename_fare_columns(spark.read.schema(all_string_schema(names)).parquet(path))
 
 
 def rename_fare_columns(fares: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -66,8 +67,6 @@ def scan_csv(spark: SparkSession, paths: str | list[str], columns: list[str]) ->
     """
     from pyspark.sql import functions as F
 
-    from tripscope.schemas import all_string_schema
-
     reader = spark.read.schema(all_string_schema(columns)).options(**_CSV_READ_OPTIONS)
     df = reader.option("emptyValue", _EMPTY_MARK).csv(paths)
     # A quoted empty field is the empty string; only an unquoted one is null.

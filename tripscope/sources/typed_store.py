@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators.ingest import fail_on_bad_rows, with_parse_outcome
-from tripscope.schemas import TYPED_COLUMNS
+from tripscope.schemas import MERGED_SCHEMA, TYPED_COLUMNS
 
 
 def write_parse_outcome(merged: DataFrame, path: str, fail_fast: bool = False,
@@ -31,19 +31,29 @@ def write_outcome_rows(outcome: DataFrame, path: str, mode: str = "errorifexists
     The path must be new unless ``mode`` says otherwise; a stream passes
     "overwrite" to replace a batch folder it wrote itself before a restart.
     """
+    _outcome_table(outcome).write.mode(mode).partitionBy("outcome").parquet(path)
+
+
+def _outcome_table(outcome: DataFrame) -> DataFrame:
     ok = F.size("parse_errors") == 0
     cols = [F.when(~ok, F.col("raw")).alias("raw")]
     cols += [F.when(ok, F.col(c)).alias(c) for c in TYPED_COLUMNS]
     cols += [F.when(~ok, F.col("parse_errors")).alias("parse_errors"),
              F.when(ok, F.lit("typed")).otherwise(F.lit("rejected")).alias("outcome")]
-    outcome.select(*cols).write.mode(mode).partitionBy("outcome").parquet(path)
+    return outcome.select(*cols)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its schema given: one without rows has no file to tell it."""
+    empty = _outcome_table(with_parse_outcome(spark.createDataFrame([], MERGED_SCHEMA)))
+    return spark.read.schema(empty.schema).parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
     """Typed trips of a parse-outcome table (partition pruning skips rejected rows)."""
-    return spark.read.parquet(path).where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
+    return _read(spark, path).where(F.col("outcome") == "typed").select(*TYPED_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
     """Rejected merged rows of a parse-outcome table, with their failing columns."""
-    return spark.read.parquet(path).where(F.col("outcome") == "rejected").select("raw.*", "parse_errors")
+    return _read(spark, path).where(F.col("outcome") == "rejected").select("raw.*", "parse_errors")
