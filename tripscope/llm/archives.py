@@ -177,7 +177,7 @@ def write_warc(records: DataFrame, path: str) -> None:
             info = b"software: tripscope\r\nformat: WARC File Format 1.1\r\n"
             started = False
             for batch in batches:
-                for r in map(lambda i, b=batch: b.slice(i, 1).to_pylist()[0], range(batch.num_rows)):
+                for r in (r for i in range(0, batch.num_rows, 100) for r in batch.slice(i, 100).to_pylist()):
                     if not started:
                         started = True
                         yield (_warc_record("warcinfo", f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{part}')}",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -15,8 +16,8 @@ from tripscope.llm.words import Words
 #: Splits a text into the pieces that byte-pair merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded words that a worker keeps before it starts over.
-CACHED_WORDS = 300_000
+#: Encoded pieces that a worker keeps before it starts over.
+CACHED_PIECES = 1_000_000
 
 
 def default_ranks() -> str:
@@ -69,23 +70,21 @@ class Subwords:
 
     @cached_property
     def cache(self) -> dict[str, np.ndarray]:
-        """Words encoded so far, by sorted hash: where their ids begin in ``ids``, and how many."""
+        """Pieces encoded so far, by sorted hash: where their ids begin in ``ids``, and how many."""
         return {"hash": np.zeros(0, np.uint64), "begin": np.zeros(0, np.int64), "n": np.zeros(0, np.int64), "ids": np.zeros(0, np.int32)}
 
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, each after one blank, and the number of ids per word."""
-        known = self.cache
-        if len(known["hash"]) > CACHED_WORDS:
+    def look_up(self, hashes: np.ndarray, piece: Callable[[int], bytes]) -> np.ndarray:
+        """The place in ``cache`` of each hashed piece; new ones are encoded, ``piece(i)`` being the ``i``-th."""
+        if len(self.cache["hash"]) > CACHED_PIECES:
             del self.cache
-            known = self.cache
-        place = np.searchsorted(known["hash"], words.hashes)
-        new = np.flatnonzero(np.append(known["hash"], np.uint64(0))[place] != words.hashes)
+        known = self.cache
+        place = np.searchsorted(known["hash"], hashes)
+        new = np.flatnonzero(np.append(known["hash"], np.uint64(0))[place] != hashes)
         if len(new):
-            fresh, first, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
-            raw, at = words.data.tobytes(), place[new][first]
-            ids, sizes = self.encode_pieces([b" " + raw[a:b] for a, b in zip(
-                words.starts[new[first]].tolist(), words.ends[new[first]].tolist(), strict=True)])
-            # Each word moves up by the new ones put in before it.
+            fresh, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            ids, sizes = self.encode_pieces([piece(i) for i in new[first].tolist()])
+            at = place[new][first]
+            # Each piece moves up by the new ones put in before it.
             moved = np.cumsum(np.bincount(at, minlength=len(known["hash"]) + 1))
             place = place + moved[place]
             place[new] = (at + np.arange(len(at)))[which]
@@ -93,9 +92,15 @@ class Subwords:
             known["begin"] = np.insert(known["begin"], at, len(known["ids"]) + np.cumsum(sizes) - sizes)
             known["n"] = np.insert(known["n"], at, sizes)
             known["ids"] = np.append(known["ids"], ids)
-        begin, n = known["begin"][place], known["n"][place]
+        return place
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each after one blank, and the number of ids per word."""
+        raw, starts, ends = words.data.tobytes(), words.starts, words.ends
+        place = self.look_up(words.hashes, lambda i: b" " + raw[starts[i]:ends[i]])
+        begin, n = self.cache["begin"][place], self.cache["n"][place]
         at = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
-        return known["ids"][at], n
+        return self.cache["ids"][at], n
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Number of ids of each text as it stands.
@@ -108,12 +113,14 @@ class Subwords:
         encode, raw = self.encoder.encode_ordinary, data.tobytes()
         starts = np.concatenate([[0], words.ends[:-1]]) if len(words) else words.starts
         starts = np.maximum(starts, offsets[words.row])
-        _, first, place = np.unique(words.letters(starts, words.ends), return_index=True, return_inverse=True)
-        pieces = [raw[a:b] for a, b in zip(starts[first].tolist(), words.ends[first].tolist(), strict=True)]
         # A line break keeps a word without white space before it from the piece before, and costs one id.
-        bare = np.fromiter((not p[:1].isspace() for p in pieces), bool, len(pieces))
-        sizes = self.encode_pieces([b"\n" + p if b else p for p, b in zip(pieces, bare.tolist(), strict=True)])[1] - bare
-        counts = np.bincount(words.row, sizes[place], words.rows).astype(np.int64)
+        bare = starts == words.starts
+
+        def piece(i: int) -> bytes:
+            return (b"\n" if bare[i] else b"") + raw[starts[i]:words.ends[i]]
+
+        place = self.look_up(words.letters(starts, words.ends), piece)
+        counts = np.bincount(words.row, self.cache["n"][place] - bare, words.rows).astype(np.int64)
         ends = offsets[:-1].copy()
         full = words.counts > 0
         ends[full] = words.ends[words.first[1:][full] - 1]

@@ -1,6 +1,6 @@
 """Words of many documents at once, as numpy arrays over their UTF-8 bytes.
 
-An Arrow batch of texts is cut into slices of a few megabytes. In each slice
+An Arrow batch of texts is cut into slices of about a megabyte. In each slice
 one pass over the bytes finds the words and gives each a 64-bit hash, so work
 on words costs a few nanoseconds a byte instead of a Python object a word.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
