@@ -89,6 +89,30 @@ def zone_priority(docs: DataFrame, file_name: str = "tracts.geojson") -> DataFra
     return with_priority(layer)
 
 
+def _property_of_kind(feature: Column, name: str, as_type: str, kinds: tuple[str, ...]) -> Column:
+    """A property whose JSON value has one of the given variant types, else null."""
+    kind = F.schema_of_variant(F.try_variant_get(feature, f"$.properties.{name}", "variant"))
+    return F.when(kind.isin(*kinds), F.try_variant_get(feature, f"$.properties.{name}", as_type))
+
+
+def tract_residents(docs: DataFrame, file_name: str = "tracts.geojson") -> DataFrame:
+    """Zone table of a tract layer labelled by ``ordinal``, with ``name`` and ``population``.
+
+    A feature without a text ``name`` fails the job; ``population`` is null unless
+    it is a whole number.
+    """
+    f = F.col("feature")
+    name = _property_of_kind(f, "name", "string", ("STRING",))
+    layer = feature_layer(docs, file_name).select(
+        "ordinal",
+        F.when(name.isNull(), F.raise_error(F.lit("zone feature lacks a text name"))).otherwise(name).alias("name"),
+        _property_of_kind(f, "population", "long", ("BIGINT", "INT", "SMALLINT", "TINYINT")).alias("population"),
+        _strict_property(f, "boroughCode", "int").alias("borough_code"), "area",
+        F.col("ordinal").cast("string").alias("label"), "geometry",
+    )
+    return with_priority(layer)
+
+
 @dataclass
 class BandIndex:
     """Edges of a zone layer grouped by latitude band.
@@ -243,3 +267,21 @@ def trips_by_zone(trips: DataFrame, stages: dict[str, Column], index: BandIndex)
     ]))
     out = counts.select("zone", rows.alias("r")).select("r.stage", "zone", "r.n")
     return out.where(F.col("n") > 0)
+
+
+def tract_trip_rates(trips: DataFrame, tracts: DataFrame, index: BandIndex) -> DataFrame:
+    """Pickups and drop-offs per tract, and pickups per thousand residents.
+
+    ``tracts`` is a ``tract_residents`` table and ``index`` its band index. Tracts
+    without trips are listed; tracts that share a name stay apart.
+    """
+    zoned = zone_both_ends(trips.select("pickup_x", "pickup_y", "dropoff_x", "dropoff_y"), index)
+    ends = zoned.select(F.explode(F.array(
+        F.struct(F.col("pickup_zone").alias("label"), F.lit(1).alias("pickup"), F.lit(0).alias("dropoff")),
+        F.struct(F.col("dropoff_zone").alias("label"), F.lit(0).alias("pickup"), F.lit(1).alias("dropoff")),
+    )).alias("e"))
+    counts = ends.groupBy("e.label").agg(F.sum("e.pickup").alias("pickups"), F.sum("e.dropoff").alias("dropoffs"))
+    per_1000 = F.when(F.col("population") > 0, 1000 * F.col("pickups") / F.col("population"))
+    return (tracts.select("ordinal", "name", "population", "label").join(counts, "label", "left")
+            .fillna(0, ["pickups", "dropoffs"])
+            .select("ordinal", "name", "population", "pickups", "dropoffs", per_1000.alias("pickups_per_1000")))

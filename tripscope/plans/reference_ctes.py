@@ -129,7 +129,7 @@ def zone_ctes(file_name: str, label_property: str, prefix: str) -> str:
 
 
 def label_cte(name: str, points: str, prefix: str) -> str:
-    """CTE ``name`` (pid, label): first containing zone of each point in ``points`` (pid, x, y)."""
+    """CTE ``name`` (pid, label, priority): first containing zone of each point in ``points`` (pid, x, y)."""
     return f"""{name}_hits AS (
   SELECT pt.pid, e.priority, e.label, e.p
   FROM {points} pt JOIN {prefix}_edges e
@@ -141,7 +141,7 @@ def label_cte(name: str, points: str, prefix: str) -> str:
   GROUP BY pid, priority, p HAVING count(*) % 2 = 1
 ),
 {name} AS (
-  SELECT pt.pid, coalesce(arg_min(o.label, o.priority), 'NA') AS label
+  SELECT pt.pid, coalesce(arg_min(o.label, o.priority), 'NA') AS label, min(o.priority) AS priority
   FROM {points} pt LEFT JOIN {name}_odd o ON o.pid = pt.pid
   GROUP BY pt.pid
 )"""

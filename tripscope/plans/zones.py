@@ -59,6 +59,12 @@ def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.trips_by_zone(duration, stages, district_index(spark, data_dir))
 
 
+def tract_trip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi use per tract: pickups, drop-offs and pickups per thousand residents."""
+    tracts = materialize(zones.tract_residents(zone_docs(spark, data_dir), TRACTS), "tracts")
+    return zones.tract_trip_rates(clean_trip_rows(spark, data_dir), tracts, zones.build_band_index(tracts))
+
+
 # DuckDB reference SQL of the deterministic jobs above (checked by the tests).
 
 LOAD_ZONE_LAYER_SQL = "WITH " + _R.DISTRICT_CTES + """
@@ -88,3 +94,21 @@ SELECT 'duration' AS stage, zone, count(*) AS n FROM staged GROUP BY zone
 UNION ALL
 SELECT 'coords', zone, count(*) FROM staged
 WHERE pickup_x <> 0 AND pickup_y <> 0 AND dropoff_x <> 0 AND dropoff_y <> 0 GROUP BY zone"""
+TRACT_TRIP_RATES_SQL = _R.CLEAN_WITH + ",\n" + _R.zone_ctes("tracts.geojson", "name", "t") + """,
+cz AS (SELECT row_number() OVER () AS pid, * FROM clean),
+ends AS (SELECT 2 * pid AS pid, pickup_x AS x, pickup_y AS y FROM cz
+         UNION ALL SELECT 2 * pid + 1, dropoff_x, dropoff_y FROM cz),
+pts AS (SELECT * FROM ends WHERE NOT isnan(x) AND NOT isnan(y)),
+""" + _R.label_cte("lab", "pts", "t") + """,
+counts AS (SELECT priority, count(*) FILTER (WHERE pid % 2 = 0) AS pickups,
+                  count(*) FILTER (WHERE pid % 2 = 1) AS dropoffs FROM lab GROUP BY priority),
+tracts AS (
+  SELECT z.ordinal, z.label AS name, z.priority,
+         CASE WHEN json_type(f.f, '$.properties.population') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(f.f, '$.properties.population') AS BIGINT) END AS population
+  FROM t_zones z JOIN t_feats f USING (ordinal)
+)
+SELECT ordinal::INTEGER AS ordinal, name, population, coalesce(pickups, 0) AS pickups,
+       coalesce(dropoffs, 0) AS dropoffs,
+       CASE WHEN population > 0 THEN 1000.0 * coalesce(pickups, 0) / population END AS pickups_per_1000
+FROM tracts LEFT JOIN counts USING (priority)"""
