@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
-from tripscope.plans import idle, trips, zones
+from tripscope.plans import idle, streams, trips, zones
 from tripscope.plans.inputs import district_index, raw_fares
 from tripscope.streaming import jobs
 
@@ -70,3 +70,10 @@ def test_zone_counts_restart(spark, smoke, staged):
     got = spark.read.parquet(f"{out}/counts")
     want = "SELECT zone, n FROM (" + zones.TRIPS_BY_ZONE_SQL + ") WHERE stage = 'coords'"
     assert_same_rows(got, want, smoke)
+
+
+def test_a_job_run_again_with_its_folder_goes_on_from_there(spark, smoke):
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
+    first = streams.stream_ingest_trips(spark, smoke, folder).count()
+    assert first > 0
+    assert streams.stream_ingest_trips(spark, smoke, folder).count() == first

@@ -38,6 +38,26 @@ def point_geometry(x: Column, y: Column, srid: int = DEFAULT_SRID) -> Column:
     return make_geometry(F.lit("Point"), F.array(F.array(F.array(vertex))), srid)
 
 
+# Radius in metres of the sphere that Web Mercator coordinates are drawn on.
+MERCATOR_RADIUS = 6378137.0
+
+
+def map_vertices(geometry: Column, x, y, srid: int) -> Column:
+    """The geometry with ``x(x)`` and ``y(y)`` applied to every vertex, marked with ``srid``."""
+    def vertex(v: Column) -> Column:
+        return F.struct(x(v["x"]).alias("x"), y(v["y"]).alias("y"))
+
+    parts = F.transform(geometry["parts"], lambda p: F.transform(p, lambda r: F.transform(r, vertex)))
+    return F.when(geometry.isNotNull(), make_geometry(geometry["type"], parts, srid))
+
+
+def mercator_to_degrees(geometry: Column) -> Column:
+    """Web Mercator metres (EPSG 3857) as longitude and latitude."""
+    return map_vertices(
+        geometry, lambda x: F.degrees(x / MERCATOR_RADIUS),
+        lambda y: F.degrees(F.atan(F.sinh(y / MERCATOR_RADIUS))), DEFAULT_SRID)
+
+
 def ring_area(ring: Column) -> Column:
     """Unsigned shoelace area of a ring, treated as closed.
 

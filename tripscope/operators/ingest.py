@@ -10,7 +10,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.parsing import parse_double, parse_int, parse_timestamp
@@ -89,15 +89,37 @@ def parse_errors() -> Column:
     return parse_errors_from(raw, values)
 
 
+# Merged rows are numbered within this many groups; each group has room for 2^40 rows.
+ID_GROUPS = 1 << 20
+
+
+def with_repeatable_ids(merged: DataFrame) -> DataFrame:
+    """Add ``trip_id``: unique, and the same whenever the same rows come again, in any order or files.
+
+    Equal rows are counted first, then the different rows of each hash group are
+    numbered in the order of their columns, leaving room for their copies.
+    """
+    counted = merged.groupBy(*MERGED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = counted.withColumn("_group", F.pmod(F.xxhash64(*MERGED_COLUMNS), F.lit(ID_GROUPS)))
+    earlier = Window.partitionBy("_group").orderBy(*MERGED_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_group") * F.lit(1 << 40) + F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+    numbered = grouped.withColumn("_first", first)
+    return numbered.select(*MERGED_COLUMNS, F.explode(
+        F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias("trip_id"))
+
+
 def with_parse_outcome(merged: DataFrame, with_id: bool = True) -> DataFrame:
     """Typed fields, ``trip_id``, ``parse_errors`` and the merged text as struct ``raw``.
 
     Every field is parsed once, in a lower projection; the upper projection
     derives the failures from the parsed values. ``parse_errors`` is empty
-    for rows that typed, and ``trip_id`` is unique per merged row.
+    for rows that typed, and ``trip_id`` is unique per merged row; rows that
+    come with a ``trip_id`` keep it.
     """
     values = _parsed_values()
     trip_id = F.monotonically_increasing_id() if with_id else F.lit(None).cast("long")
+    if "trip_id" in merged.columns:
+        trip_id = F.col("trip_id")
     staged = merged.select(
         F.struct(*[F.col(c) for c in MERGED_COLUMNS]).alias("raw"),
         trip_id.alias("trip_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.geometry import geometry_area as area_col
+from tripscope.functions.geometry import geometry_area as area_col, mercator_to_degrees
 from tripscope.plans.inputs import geo_features, zone_docs
 from tripscope.session import job_folder, materialize, write_table
 from tripscope.sources import geojson as gj
@@ -53,6 +53,25 @@ def feature_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("feature_id", kind.alias("kind"), capacity.cast("int").alias("capacity"))
 
 
+def unify_spatial_references(features: DataFrame) -> DataFrame:
+    """Geometries in longitude and latitude, with the reference each feature declares.
+
+    Takes ``feature_id`` and ``body``. Degrees (4326, or no ``crs``) and Web
+    Mercator (3857) are read; features in any other reference are written to a
+    reject table. A null geometry declares nothing.
+    """
+    g = F.try_variant_get(F.col("feature"), "$.geometry", "variant")
+    parsed = gj.parse_feature_lines(features).where(F.schema_of_variant("feature").startswith("OBJECT")).select(
+        "feature_id", "body", gj.declared_srid(g).alias("srid"), gj.decode_geometry(g).alias("geometry"))
+    unknown = F.col("geometry").isNotNull() & ~F.coalesce(F.col("srid").isin(4326, 3857), F.lit(False))
+    write_table(parsed.where(unknown).select("feature_id", "srid", "body"),
+                job_folder(features.sparkSession, "reference-rejects") + "/rows")
+    geometry = F.col("geometry")
+    return parsed.where(~unknown).select(
+        "feature_id", F.when(geometry.isNotNull(), F.col("srid")).alias("declared_srid"),
+        F.when(F.col("srid") == 3857, mercator_to_degrees(geometry)).otherwise(geometry).alias("geometry"))
+
+
 def geojson_read_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of valid one-per-row features; the rest written to a reject table."""
     parsed = gj.parse_feature_lines(geo_features(spark, data_dir))

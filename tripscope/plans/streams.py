@@ -1,4 +1,8 @@
-"""Streaming jobs over a table folder: trip_data arrives as files, trip_fare is static."""
+"""Streaming jobs over a table folder: trip_data arrives as files, trip_fare is static.
+
+Each job keeps its tables and its progress in ``folder``: run again with the same
+folder, it takes up where it stopped. Without one it starts anew in a fresh folder.
+"""
 
 from __future__ import annotations
 
@@ -14,24 +18,24 @@ def _trip_stream(spark: SparkSession, data_dir: str, max_files: int | None = Non
     return jobs.trip_file_stream(spark, f"{base}/trip_data*.parquet", base=base, max_files_per_trigger=max_files)
 
 
-def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_trips(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream raw trips into typed and quarantined tables; returns the typed trips."""
-    out = job_folder(spark, "stream-ingest")
+    out = folder or job_folder(spark, "stream-ingest")
     jobs.stream_ingest(_trip_stream(spark, data_dir, 1), raw_fares(spark, data_dir), out, f"{out}/_checkpoint")
     return jobs.read_stream_typed(spark, out)
 
 
-def stream_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trips_by_zone(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running clean-trip counts by drop-off district; returns the final counts."""
-    out = job_folder(spark, "stream-zones")
+    out = folder or job_folder(spark, "stream-zones")
     jobs.stream_zone_counts(_trip_stream(spark, data_dir, 1), raw_fares(spark, data_dir),
                             district_index(spark, data_dir), out, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/counts")
 
 
-def stream_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_idle_gaps(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Idle gaps maintained from streamed trips; returns the final gap table."""
-    out = job_folder(spark, "stream-gaps")
+    out = folder or job_folder(spark, "stream-gaps")
     jobs.stream_idle_gaps(_trip_stream(spark, data_dir, 1), raw_fares(spark, data_dir),
                           district_index(spark, data_dir), out, f"{out}/_checkpoint")
     return jobs.read_stream_gaps(spark, out)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tripscope.functions.geometry import point_geometry as point_geometry_col
 from tripscope.functions.timefn import register_hours_function
 from tripscope.operators import cleaning, profiling
+from tripscope.operators.ingest import join_trips_fares as join_rows, with_repeatable_ids
+from tripscope.schemas import FARE_COLUMNS, TRIP_COLUMNS
 from tripscope.sources.typed_store import read_rejected, read_typed, write_parse_outcome
 from tripscope.plans.inputs import (
     clean_trip_rows, merged_rows, parsed_table, raw_trips, remember_parsed_table, table_path,
     typed_trips,
 )
 from tripscope.session import job_folder
-from tripscope.sources.tables import read_merged_csv, rename_fare_columns as rename, write_csv
+from tripscope.sources.tables import read_merged_csv, rename_fare_columns as rename, scan_records, write_csv
 from tripscope.plans import reference_ctes as _R
 
 
@@ -28,6 +30,18 @@ def ingest_typed_trips(spark: SparkSession, data_dir: str, fail_fast: bool = Fal
     return read_typed(spark, path)
 
 
+def ingest_csv_exports(spark: SparkSession, trip_files: str | list[str], fare_files: str | list[str]) -> DataFrame:
+    """Trip and fare CSV exports, one record per line, to a written typed-trip table.
+
+    Rejected rows are written beside it with their failing columns. Loading the
+    same records again gives every trip the ``trip_id`` it had.
+    """
+    merged = join_rows(scan_records(spark, trip_files, TRIP_COLUMNS), scan_records(spark, fare_files, FARE_COLUMNS))
+    path = job_folder(spark, "csv-ingest") + "/parsed"
+    write_parse_outcome(with_repeatable_ids(merged), path)
+    return read_typed(spark, path)
+
+
 def merge_trip_fare_files(spark: SparkSession, data_dir: str, fraction: float = 0.25,
                           seed: int = 42) -> DataFrame:
     """Join trips and fares, keep a seeded quarter and write it as one headed CSV folder."""

@@ -208,6 +208,14 @@ def decode_feature_geometry(rows: DataFrame, body_col: str = "body") -> DataFram
     return staged.withColumn("geometry", decode_geometry(_member(F.col("_doc"), "$.geometry"))).drop("_doc")
 
 
+def declared_srid(geometry: Column) -> Column:
+    """EPSG number that a GeoJSON geometry's ``crs`` names; 4326 without one, null if it names no such number."""
+    crs = _member(geometry, "$.crs")
+    name = _member(geometry, "$.crs.properties.name", "string")
+    number = F.regexp_extract(name, r"^(?:urn:ogc:def:crs:)?EPSG:(?:[^:]*:)?(\d{1,9})\z", 1).try_cast("int")
+    return F.when(crs.isNull() | F.is_variant_null(crs), F.lit(DEFAULT_SRID)).otherwise(number)
+
+
 def feature_json(feature: Column, raw_id: Column, geometry_json: Column) -> Column:
     """A Feature's JSON text: id only when present, properties as given, geometry re-encoded."""
     id_json = id_text(feature, raw_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.schemas import (
     FARE_COLUMNS, MERGED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, all_string_schema,
@@ -51,23 +52,21 @@ _CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def scan_csv(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+def scan_csv(spark: SparkSession, paths: str | list[str], columns: list[str], multi_line: bool = True) -> DataFrame:
     """Scan headed CSV files with an explicit all-text schema.
 
     The header line of every file is skipped, an empty field is null and
     every other value keeps its text exactly (spaces, commas and quotes).
-    Multi-line values are allowed, so a file is split only between records.
+    With ``multi_line`` values may hold line breaks, and each file is then one
+    task; without it large files are read by several tasks.
     """
-    from pyspark.sql import functions as F
-
-    reader = spark.read.schema(all_string_schema(columns)).options(**_CSV_READ_OPTIONS)
+    reader = spark.read.schema(all_string_schema(columns)).options(**_CSV_READ_OPTIONS, multiLine=multi_line)
     df = reader.option("emptyValue", _EMPTY_MARK).csv(paths)
     # A quoted empty field is the empty string; only an unquoted one is null.
     return df.select(*[
@@ -80,6 +79,12 @@ def scan_trip_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return scan_csv(spark, paths, TRIP_COLUMNS)
 
 
+def scan_records(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """Scan CSV exports of one record per line; columns are named by position and empty fields are null."""
+    rows = scan_csv(spark, paths, columns, multi_line=False)
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new CSV folder: a header line per file and no index column."""
     df.write.mode("errorifexists").options(**_CSV_WRITE_OPTIONS).csv(path)
