@@ -37,6 +37,26 @@ def test_finds_whole_and_edited_copies(spark, docs_of, words):
     assert 0.5 < found[2, 2]["score"] < 1
 
 
+def test_finds_every_alignment_that_scores_enough(spark, docs_of, words):
+    """Items stand whole in one document and with replaced, added and missing words in others."""
+    draw = np.random.default_rng(5)
+    items = [words(n) for n in (8, 9, 12, 16, 20, 30, 40, 60) for _ in range(3)]
+    texts = []
+    for item in items:
+        texts.append([*words(30), *item, *words(30)])
+        for share in (0.1, 0.2, 0.25):
+            edits = [([f"x{k}"], [], [w, f"x{k}"])[draw.integers(3)] if draw.random() < share else [w] for k, w in enumerate(item)]
+            texts.append([*words(30), *sum(edits, []), *words(30)])
+    texts.append([w for k in range(0, 8, 2) for w in (*items[0][k:k + 2], "between")])
+    code: dict[str, int] = {}
+    numbers = lambda t: np.array([code.setdefault(w, len(code)) for w in t])
+    want = {(d, i): s / len(item) for d, t in enumerate(texts) for i, item in enumerate(items)
+            if (s := alignment(numbers(item), numbers(t))[0]) >= 0.5 * len(item)}
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = find_leaks(docs_of([(d, " ".join(t)) for d, t in enumerate(texts)]), bench).collect()
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found} == want
+
+
 def test_empty_tables(spark, docs_of):
     bench = spark.createDataFrame([(1, "a b c d e f g h i")], "item_id long, text string")
     assert find_leaks(docs_of([]), bench).count() == 0

@@ -1,14 +1,18 @@
 """Find benchmark items in training documents, edited copies included.
 
-Seeds are short word n-grams of the items, the rarer half of each item's by
-their count in the corpus, so common phrases start no search while even a
-passage copied everywhere keeps seeds. Where a document holds a seed, the words
-around it are aligned with the item by Smith-Waterman: the best local alignment
-with gaps and replaced words, as a share of the item's length.
+Where a document holds a seed, a pair of neighbouring words of an item, the
+words around it are aligned with the item by Smith-Waterman: the best local
+alignment with gaps and replaced words, as a share of the item's length.
+
+Not every pair has to be a seed. Each error ends at most one run of matched
+words, so an alignment of score ``s`` keeps ``s - 1`` or more of the item's
+``n - 1`` pairs. Any ``n - s + 1`` of them therefore include a kept one, and the
+rarest in the corpus are taken. No alignment that scores enough is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from tripscope.llm.words import LOWER, SPLIT_AT_SYMBOLS, Words, text_slices
 from tripscope.session import materialize
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 #: Share of an item's words that must be found in order, after penalties.
 MIN_SCORE = 0.5
 #: Items of fewer words are common phrases rather than test items, and are not searched.
@@ -105,9 +109,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
     spark = docs.sparkSession
     items = (benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text")
              .mapInArrow(_grams, f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, words array<long>, grams array<long>"))
-    items = materialize(items.where(F.size("words") >= MIN_ITEM_WORDS), "benchmark-items")
+    items = materialize(items.where(F.size("words") >= MIN_ITEM_WORDS).withColumn("row", F.monotonically_increasing_id()), "benchmark-items")
     longest = items.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0]
-    grams = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
+    # Matched and added words together: each added word costs one, and a match gains one.
+    reach = math.ceil(longest * max(2 - min_score, 1))
+    points = F.ceil(min_score * F.size("words") - F.lit(1e-9))
+    grams = items.select("row", (F.size("words") - points + 1).alias("enough"), F.explode("grams").alias("gram"))
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     every = spark.sparkContext.broadcast(_filter(grams))
@@ -120,14 +127,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
                 yield pa.record_batch([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
     counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    own = Window.partitionBy("item_id")
+    rarest = Window.partitionBy("row").orderBy(F.coalesce("n", F.lit(0)), "gram")
     seeds = materialize(
-        grams.join(counts, "gram").withColumn("place", F.row_number().over(own.orderBy("n", "gram")))
-        .withColumn("of", F.count("*").over(own)).where("2 * place <= of + 1").select("item_id", "gram"), "seeds")
+        grams.join(counts, "gram", "left").withColumn("place", F.row_number().over(rarest))
+        .where("place <= enough and n > 0").select("row", "gram").distinct(), "seeds")
     chosen = spark.sparkContext.broadcast(_filter(seeds))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stretches of text around possible seeds, an item's length to either side."""
+        """Stretches of text around possible seeds, as far to either side as an alignment may go."""
         for batch in batches:
             for begin, _, data, offsets in text_slices(batch["text"]):
                 words = _words(data, offsets)
@@ -135,11 +142,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
                 hit = _maybe(chosen.value, found)
                 at, found = at[hit], found[hit]
                 row = words.row[at]
-                new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] - at[:-1] > longest)])) if len(at) else at
+                new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] - at[:-1] > reach)])) if len(at) else at
                 ends = np.append(new, len(at))
                 for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                     r = row[a]
-                    first, end = max(words.first[r], at[a] - longest), min(words.first[r + 1], at[b - 1] + SEED_WORDS + longest)
+                    first, end = max(words.first[r], at[a] - reach), min(words.first[r + 1], at[b - 1] + SEED_WORDS + reach)
                     yield pa.record_batch([
                         batch["doc_id"].slice(begin + r, 1), pa.array([first - words.first[r]], pa.int64()),
                         pa.array([words.hashes[first:end].view(np.int64)], pa.list_(pa.int64())),
@@ -147,9 +154,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
     places = materialize(texts.mapInArrow(surroundings, "doc_id long, start long, words array<long>, grams array<long>"), "seed-places")
     pairs = (places.select("doc_id", "start", F.explode("grams").alias("gram")).join(seeds, "gram")
-             .select("doc_id", "start", "item_id").distinct())
+             .select("doc_id", "start", "row").distinct())
     tasks = (pairs.join(places.select("doc_id", "start", "words"), ["doc_id", "start"])
-             .join(items.select("item_id", F.col("words").alias("item")), "item_id"))
+             .join(items.select("row", "item_id", F.col("words").alias("item")), "row"))
 
     def align(item: pa.Array, words: pa.Array) -> pa.Array:
         found = [alignment(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(item, words, strict=True)]
