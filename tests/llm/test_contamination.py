@@ -57,6 +57,19 @@ def test_finds_every_alignment_that_scores_enough(spark, docs_of, words):
     assert {(r["doc_id"], r["item_id"]): r["score"] for r in found} == want
 
 
+def test_finds_short_items_whole_and_scripts_without_spaces(spark, docs_of):
+    # Questions and answers made up for the test.
+    items = ["What is osmosis?", "Define entropy", "日本で一番高い山は何ですか？", "水的化学式是什么？",
+             "请说明为什么在高山上烧开水需要的温度比在海边低一些", "ที่ไหน", "Gaia"]
+    texts = ["Quiz: “what is osmosis” and more", "What is an osmosis", "define entropy!", "Define entropy now", "問題：日本で一番高い山は何ですか。富士山",
+             "日本で一番長い山は何ですか", "H2O。水的化学式是什么", "请说明为什么在高山上煮开水需要的温度比海边低一些。因为气压低", "请说明为什么",
+             "อยู่ที่ไหนครับ", "Gaia", "Gaia is", "é", "水"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in find_leaks(docs_of(enumerate(texts)), bench).collect()}
+    assert set(found) == {(0, 0), (2, 1), (4, 2), (6, 3), (7, 4), (9, 5), (10, 6)}
+    assert all((s == 1) == (i != 4) for (_, i), s in found.items())
+
+
 def test_empty_tables(spark, docs_of):
     bench = spark.createDataFrame([(1, "a b c d e f g h i")], "item_id long, text string")
     assert find_leaks(docs_of([]), bench).count() == 0
