@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from tripscope.llm import rules
+from tripscope.llm.jobs import quality_rules
 from tripscope.llm.rules import apply_rules
 
 
@@ -40,6 +42,14 @@ def test_keeps_trusted_and_drops_foreign_text(documents, labels):
     assert sum(share(bad)) < sum(share(good))
 
 
+def test_all_documents_labelled_good_are_trusted(spark, tmp_path, monkeypatch):
+    ids = spark.range(20_050).selectExpr("id as doc_id", "'a b' as text", "1 as quality")
+    ids.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.select("doc_id", "quality").union(ids.limit(9).select("doc_id", "quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(rules, "apply_rules", lambda docs, trusted, *_: trusted)
+    assert quality_rules(spark, str(tmp_path)).count() == 20_050
+
+
 def test_empty_tables(docs_of, documents):
     assert apply_rules(docs_of([]), documents).count() == 0
     assert apply_rules(docs_of([(1, "a b")]), documents.limit(0)).count() == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import contamination, languages, likelihood, packing, quality, rules, samples, simhash, substring, toxicity
+from tripscope.llm import contamination, languages, likelihood, packing, quality, rules, simhash, substring, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,7 +73,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the keep decision of every document; trusted are those labelled good."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    trusted = samples.labelled_sample(docs, labels.where("quality = 1"), "quality", quality.MAX_TRAINING_ROWS)
+    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
     return rules.apply_rules(docs, trusted)
 
 
