@@ -3,7 +3,7 @@ from collections import Counter
 
 from tripscope.llm import rules
 from tripscope.llm.jobs import quality_rules
-from tripscope.llm.rules import apply_rules
+from tripscope.llm.rules import MIN_RATIO, apply_rules, separating_ratio
 
 
 def statistics(text):
@@ -42,6 +42,21 @@ def test_keeps_trusted_and_drops_foreign_text(documents, labels):
     assert sum(share(bad)) < sum(share(good))
 
 
+def test_drops_documents_labelled_bad(spark, smoke, documents, labels):
+    rows = quality_rules(spark, smoke).where("not base_failed").join(labels.where("quality is not null"), "doc_id").collect()
+    bad, good = ([r["kept"] for r in rows if r["quality"] == q] for q in (0, 1))
+    assert bad and sum(bad) <= 0.02 * len(bad)
+    assert sum(good) >= 0.98 * len(good)
+
+
+def test_threshold_lies_in_the_widest_gap(spark):
+    scored = spark.createDataFrame([(1, -0.9), (2, -0.4), (3, 0.2), (4, 0.3), (5, -3.0)], "doc_id long, ratio double")
+    labels = lambda good, bad: spark.createDataFrame([(i, 1) for i in good] + [(i, 0) for i in bad], "doc_id long, quality int")
+    assert abs(separating_ratio(scored, labels([3, 4], [1, 2])) + 0.1) < 0.01
+    assert abs(separating_ratio(scored, labels([2, 3, 4], [1, 5])) + 0.65) < 0.01
+    assert separating_ratio(scored, labels([3, 4], [])) == MIN_RATIO
+
+
 def test_all_documents_labelled_good_are_trusted(spark, tmp_path, monkeypatch):
     ids = spark.range(20_050).selectExpr("id as doc_id", "'a b' as text", "1 as quality")
     ids.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")

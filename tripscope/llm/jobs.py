@@ -71,10 +71,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics and the keep decision of every document; trusted are those labelled good."""
+    """Text statistics and the keep decision of every document, learned from those labelled good and bad."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    trusted = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
-    return rules.apply_rules(docs, trusted)
+    # Of several labels for one document the largest counts.
+    label = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return rules.apply_rules(docs, docs.join(label.where("quality = 1"), "doc_id", "left_semi"), label)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Likeness compares two multinomials over hashed n-grams (single words and pairs
 of words): one counted in trusted documents, one in the whole corpus. A text is
-kept if its mean log-likelihood ratio per n-gram reaches a fixed threshold.
+kept if its mean log-likelihood ratio per n-gram reaches the threshold that best
+separates documents labelled good from those labelled bad.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from tripscope.session import materialize
 
 BUCKETS = 1 << 16
-#: Mean log-likelihood ratio per n-gram from which a text is kept.
+#: Mean log-likelihood ratio per n-gram from which a text is kept if no bad documents are known.
 MIN_RATIO = -0.5
+#: Ratios are counted in steps of this size to find the threshold.
+RATIO_STEP = 0.005
 SMOOTHING = 1.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -62,14 +65,39 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return materialize(both.select("bucket", (share("t") - share("r")).alias("weight")), "gram-weights")
 
 
-def apply_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
+def separating_ratio(scored: DataFrame, labels: DataFrame) -> float:
+    """The threshold with the smallest sum of the shares of good documents below and bad ones above it.
+
+    ``labels``: ``doc_id`` and ``quality``, 1 for good and 0 for bad. Of several
+    equally good thresholds it is the middle of the widest gap between ratios.
+    Without documents of both kinds it is ``MIN_RATIO``.
+    """
+    step = F.floor(F.col("ratio") / RATIO_STEP).alias("step")
+    counts = (scored.join(labels.select("doc_id", "quality"), "doc_id").groupBy(step)
+              .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+              .where("good + bad > 0").collect())
+    good, bad = sum(r["good"] for r in counts), sum(r["bad"] for r in counts)
+    if not good or not bad:
+        return MIN_RATIO
+    steps = sorted((r["step"], r["good"], r["bad"]) for r in counts)
+    # Cross-multiplied by both totals, so that equal errors compare equal.
+    wrong = good * bad
+    best = (wrong, 0, steps[0][0])
+    for (at, g, b), (after, _, _) in zip(steps, [*steps[1:], (steps[-1][0] + 1, 0, 0)], strict=True):
+        wrong += g * bad - b * good
+        best = min(best, (wrong, at + 1 - after, (at + 1 + after) / 2))
+    return best[2] * RATIO_STEP
+
+
+def apply_rules(docs: DataFrame, trusted: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """``doc_id``, text statistics, ``base_failed``, ``ratio`` and ``kept`` of every row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows. ``kept``: not failed, and ``ratio``, the mean
-    log-likelihood ratio per n-gram, reaches ``min_ratio``. Null texts have no
-    words and fail. Without trusted documents all n-grams weigh about the same
-    and the ratio decides nothing against a text of common words.
+    log-likelihood ratio per n-gram, reaches the ``separating_ratio`` of the
+    labelled documents. Null texts have no words and fail. Without trusted
+    documents all n-grams weigh about the same and the ratio decides nothing
+    against a text of common words.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -89,5 +117,9 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATI
     scored = (measured.select(*keys, F.explode_outer("grams").alias("bucket")).join(weights, "bucket", "left")
               .groupBy(*keys).agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("ratio")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return scored.select(
-        *keys[1:], failed.alias("base_failed"), (~failed & (F.col("ratio") >= min_ratio)).alias("kept"), "ratio")
+    judged = scored.select(*keys[1:], failed.alias("base_failed"), "ratio")
+    min_ratio = MIN_RATIO
+    if labels is not None:
+        judged = materialize(judged, "ratios")
+        min_ratio = separating_ratio(judged.where("not base_failed"), labels)
+    return judged.select(*keys[1:], "base_failed", (~F.col("base_failed") & (F.col("ratio") >= min_ratio)).alias("kept"), "ratio")
