@@ -41,6 +41,15 @@ def test_every_token_is_placed_once(docs_of, documents):
     assert sum(r["used"] for r in rows) > 0.9 * sum(r["length"] for r in rows)
 
 
+def test_sequences_carry_the_ids_of_their_pieces(docs_of, documents):
+    odd = [(-3, " \n\n  two  spaces\t\n"), (-4, "it's  5  \x1c x's "), (-5, "lang " * 9000), (-6, "  "), (-7, None)]
+    docs = documents.select("doc_id", "text").union(docs_of(odd).select("doc_id", "text"))
+    encode = encoder().encode_ordinary
+    ids = {r["doc_id"]: encode(r["text"] or "") for r in docs.collect()}
+    for r in pack_documents(docs).collect():
+        assert r["tokens"] == [t for p in r["pieces"] for t in ids[p["doc_id"]][p["start"]:p["start"] + p["n_tokens"]]]
+
+
 def test_empty_table(docs_of):
     assert pack_documents(docs_of([])).count() == 0
     assert os.path.exists(default_ranks()) and SPLIT_PATTERN

@@ -23,10 +23,11 @@ from tripscope.session import materialize
 LENGTHS = (512, 1024, 2048, 4096)
 #: Fixed cost of a sequence, in tokens, whatever its length.
 OVERHEAD = 16
-#: Pieces packed together; more pieces only add more such lots.
+#: Pieces and tokens packed together at most, on average; more only add more such lots.
 LOT_PIECES = 200_000
+LOT_TOKENS = 10_000_000
 
-_SEQUENCES = "length int, used int, pieces array<struct<doc_id: long, start: long, n_tokens: int>>"
+_SEQUENCES = "length int, used int, tokens array<int>, pieces array<struct<doc_id: long, start: long, n_tokens: int>>"
 
 
 def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhead: int = OVERHEAD) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,7 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhead: int =
 
 
 def _pack_lot(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    """Pack all pieces of a partition; only ids and sizes are held."""
+    """Pack all pieces of a partition, about ``LOT_TOKENS`` tokens."""
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
@@ -91,34 +92,44 @@ def _pack_lot(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...]) -> It
     pieces = pa.StructArray.from_arrays(
         [lot[c].combine_chunks() for c in ("doc_id", "start", "n_tokens")], names=["doc_id", "start", "n_tokens"])
     used = np.bincount(sequence, sizes, len(length))
-    whole = pa.record_batch([pa.array(length.astype(np.int32)), pa.array(used.astype(np.int32)),
-                             pa.ListArray.from_arrays(pa.array(ends), pieces)], names=["length", "used", "pieces"])
-    for at in range(0, whole.num_rows, 10_000):
-        yield whole.slice(at, 10_000)
+    tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(used)).astype(np.int32)), lot["tokens"].combine_chunks().flatten())
+    whole = pa.record_batch([pa.array(length.astype(np.int32)), pa.array(used.astype(np.int32)), tokens,
+                             pa.ListArray.from_arrays(pa.array(ends), pieces)], names=["length", "used", "tokens", "pieces"])
+    for at in range(0, whole.num_rows, 1_000):
+        yield whole.slice(at, 1_000)
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, lengths: tuple[int, ...] = LENGTHS,
                    lot_pieces: int = LOT_PIECES) -> DataFrame:
-    """One row per training sequence: ``length``, tokens ``used``, and its ``pieces``.
+    """One row per training sequence: ``length``, tokens ``used``, its ``tokens`` and ``pieces``.
 
-    A piece is ``n_tokens`` subword ids of document ``doc_id`` from id
+    ``tokens`` are the subword ids of all pieces in turn. A piece is ``n_tokens`` subword ids of document ``doc_id`` from id
     ``start``. Documents longer than the longest sequence are cut, every token
     is placed once, and texts that are null or empty give no piece. Pieces are
-    dealt at random into lots of about ``lot_pieces``, each packed by a task.
+    dealt at random into lots of about ``lot_pieces`` or ``LOT_TOKENS``, each
+    packed by a task.
     """
     spark = docs.sparkSession
     ranks = share_ranks(spark, ranks_path)
     longest = max(lengths)
 
-    def count(texts: pa.Array) -> pa.Array:
-        sizes = [subwords(ranks).count(data, offsets) for _, _, data, offsets in text_slices(texts)]
-        return pa.array(np.concatenate(sizes) if sizes else np.zeros(0, np.int64))
-
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.arrow_udf(count, "long")("text").alias("n"))
-    steps = F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(longest).cast("long"))
-    pieces = materialize(
-        sized.where(F.col("n") > 0).select("doc_id", "n", F.explode(steps).alias("start"))
-        .select("doc_id", "start", F.least(F.col("n") - F.col("start"), F.lit(longest)).cast("int").alias("n_tokens")), "pieces")
-    lots = max(1, -(-pieces.count() // lot_pieces))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ids of each text, cut into pieces."""
+        for batch in batches:
+            for begin, end, data, offsets in text_slices(batch["text"]):
+                found = subwords(ranks).encode(data, offsets)
+                sizes = np.asarray([len(ids) for ids in found], np.int64)
+                n = -(-sizes // longest)
+                start = longest * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+                cuts = np.append(start + np.repeat(np.cumsum(sizes) - sizes, n), sizes.sum()).astype(np.int32)
+                yield pa.record_batch([
+                    batch["doc_id"].slice(begin, end - begin).take(pa.array(np.repeat(np.arange(end - begin), n))), pa.array(start),
+                    pa.array(np.diff(cuts)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(found)))],
+                    names=["doc_id", "start", "n_tokens", "tokens"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    pieces = materialize(texts.mapInArrow(encode, "doc_id long, start long, n_tokens int, tokens array<int>"), "pieces")
+    total = pieces.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens")).first()
+    lots = max(1, -(-total["pieces"] // lot_pieces), -(-total["tokens"] // LOT_TOKENS))
     return (pieces.repartition(lots, F.xxhash64("doc_id", "start"))
             .mapInArrow(lambda batches: _pack_lot(batches, lengths), _SEQUENCES))

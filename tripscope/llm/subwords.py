@@ -102,11 +102,11 @@ class Subwords:
         at = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
         return self.cache["ids"][at], n
 
-    def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Number of ids of each text as it stands.
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text as it stands.
 
         No piece spans the end of a word and the white space after it, so a text
-        is counted as its words, each with the white space before it. Texts with
+        is encoded as its words, each with the white space before it. Texts with
         other white space than ASCII's are encoded whole.
         """
         words = Words(data, offsets)
@@ -120,16 +120,19 @@ class Subwords:
             return (b"\n" if bare[i] else b"") + raw[starts[i]:words.ends[i]]
 
         place = self.look_up(words.letters(starts, words.ends), piece)
-        counts = np.bincount(words.row, self.cache["n"][place] - bare, words.rows).astype(np.int64)
+        begin, n = self.cache["begin"][place] + bare, self.cache["n"][place] - bare
+        sums = np.concatenate([[0], np.cumsum(n)])
+        ids = self.cache["ids"][np.arange(sums[-1]) + np.repeat(begin - sums[:-1], n)]
+        found = np.split(ids, sums[words.first[1:-1]])
         ends = offsets[:-1].copy()
         full = words.counts > 0
         ends[full] = words.ends[words.first[1:][full] - 1]
         for i in np.flatnonzero(ends < offsets[1:]).tolist():
-            counts[i] += len(encode(raw[ends[i]:offsets[i + 1]].decode()))
+            found[i] = np.append(found[i], np.asarray(encode(raw[ends[i]:offsets[i + 1]].decode()), np.int32))
         after = np.append(data[1:], np.uint8(0))
         other = ((data >= 0x1C) & (data <= 0x1F)) | ((data == 0xC2) & ((after == 0x85) | (after == 0xA0))) \
             | ((data == 0xE1) & (after == 0x9A)) | ((data == 0xE2) & ((after == 0x80) | (after == 0x81))) \
             | ((data == 0xE3) & (after == 0x80))
         for i in np.unique(np.searchsorted(offsets, np.flatnonzero(other), side="right") - 1).tolist():
-            counts[i] = len(encode(raw[offsets[i]:offsets[i + 1]].decode("utf-8", "replace")))
-        return counts
+            found[i] = np.asarray(encode(raw[offsets[i]:offsets[i + 1]].decode("utf-8", "replace")), np.int32)
+        return found
