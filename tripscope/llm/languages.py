@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm.words import LOWER, text_slices
 
-#: Labelled text per language, and the longest training text taken, in characters.
+#: Labelled text per language, and how much of one text is learned from, in characters.
 TRAINING_CHARS = 40_000
 MAX_TEXT_CHARS = 4_000
 UNKNOWN = "und"
@@ -123,20 +123,24 @@ def fit_phrase_model(texts: dict[str, bytes]) -> PhraseModel:
 def fit_languages(docs: DataFrame, max_chars: int = TRAINING_CHARS) -> PhraseModel:
     """Learn from ``text`` and ``lang`` of the given documents, about ``max_chars`` per language.
 
-    Texts are whole and of at most ``MAX_TEXT_CHARS``, chosen by a hash of the
-    text, so copies count once and a rerun draws the same.
+    Texts of any length are chosen by a hash of the text, so copies count once
+    and a rerun draws the same. Of a long text its first ``MAX_TEXT_CHARS`` are taken.
     """
-    fit = docs.where(F.col("lang").isNotNull() & (F.length("text").between(100, MAX_TEXT_CHARS)))
-    sizes = {r["lang"]: r["n"] for r in fit.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 1.5 * max_chars / n))]) if sizes else F.lit(None)
     place = F.xxhash64("text", F.lit(3))
-    rows = (fit.where(F.pmod(place, F.lit(1 << 30)) <= share[F.col("lang")] * (1 << 30)) if sizes else fit.limit(0)) \
-        .select("lang", "text", place.alias("place")).distinct().orderBy("lang", "place").collect()
+    fit = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+           .select("lang", F.substring("text", 1, MAX_TEXT_CHARS).alias("text"), place.alias("place")))
+    once = fit.groupBy("lang", "place").agg(F.max(F.length("text")).alias("n"))
+    sizes = {r["lang"]: r["n"] for r in once.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 3 * max_chars / n))]) if sizes else F.lit(None)
+    rows = (fit.where(F.pmod("place", F.lit(1 << 30)) <= share[F.col("lang")] * (1 << 30)) if sizes else fit.limit(0)) \
+        .distinct().orderBy("lang", "place").collect()
     texts: dict[str, bytes] = {}
     for r in rows:
         if len(texts.get(r["lang"], b"")) < max_chars:
             raw = np.frombuffer(r["text"].encode(), np.uint8)
-            texts[r["lang"]] = texts.get(r["lang"], b"") + plain_letters(raw, np.array([0, len(raw)]))[0].tobytes() + b" "
+            letters = plain_letters(raw, np.array([0, len(raw)]))[0].tobytes()
+            if letters.strip():
+                texts[r["lang"]] = texts.get(r["lang"], b"") + letters + b" "
     return fit_phrase_model(texts)
 
 
