@@ -143,3 +143,33 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         end = min(max(end, row + 1), len(texts))
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+
+
+def word_end(data: np.ndarray, at: int, breaks: np.ndarray) -> int:
+    """The end of the word at ``at`` or, if a break stands there, of the next word."""
+    for wanted in (False, True):
+        while at < len(data):
+            found = breaks[data[at:at + 4096]] == wanted
+            if found.any():
+                at += int(found.argmax())
+                break
+            at += len(found)
+    return at
+
+
+def word_slices(texts: pa.Array, breaks: np.ndarray = SPLIT_AT_BLANKS, overlap: int = 0,
+                max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, int]]:
+    """``text_slices`` that also cut long texts, between words, so that memory doesn't grow with a text.
+
+    The fifth value is the end of the slice's own bytes: after it come up to
+    ``overlap`` words that begin the next slice of the same text.
+    """
+    for row, end, data, offsets in text_slices(texts, max_bytes):
+        at = 0
+        while len(data) - at > 2 * max_bytes:
+            cut = far = word_end(data, at + max_bytes, breaks)
+            for _ in range(overlap):
+                far = word_end(data, far, breaks)
+            yield row, end, data[at:far], np.asarray([0, far - at]), cut - at
+            at = cut
+        yield row, end, data[at:], offsets if at == 0 else np.asarray([0, len(data) - at]), len(data) - at
