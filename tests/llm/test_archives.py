@@ -51,6 +51,13 @@ def test_broken_archives_are_errors():
             list(arc_records(broken))
 
 
+@pytest.mark.parametrize("version", [V1, V2])
+def test_urls_may_hold_blanks(version):
+    records = [(b"http://a/b c 7.html", b"20010203040506", b"text/html", b"one"), (b"http://a/2", b"2001020304", b"text/html", b"two")]
+    assert [(h["url"], h["date"], d) for _, h, d in arc_records(arc(version, records))] == [
+        ("http://a/b c 7.html", "20010203040506", b"one"), ("http://a/2", "2001020304", b"two")]
+
+
 def test_dates():
     assert warc_date("20130105") == "2013-01-05T00:00:00Z"
     assert warc_date("20130105123456") == "2013-01-05T12:34:56Z"

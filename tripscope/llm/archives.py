@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -63,6 +64,10 @@ class _Inflated(io.RawIOBase):
         return len(out)
 
 
+#: The second and third field of an ARC header line.
+_IP_AND_DATE = re.compile(r" ([0-9A-Fa-f.:]+) (\d{8,14}) ")
+
+
 def open_archive(content: bytes) -> io.BufferedReader:
     return io.BufferedReader(_Inflated(content), 1 << 18)
 
@@ -79,7 +84,8 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     while line := archive.readline():
         if not line.strip():
             continue
-        values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        values = text.split(" ")
         if line.startswith(b"filedesc://"):
             block = archive.read(int(values[-1])).decode("utf-8", "replace")
             version = block.split(" ", 1)[0]
@@ -88,6 +94,9 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             fields = ARC_FIELDS[version]
             continue
         names = fields or ARC_FIELDS["2" if len(values) >= 10 else "1"]
+        if len(values) > len(names) and (found := _IP_AND_DATE.search(text)):
+            # Old crawlers wrote URLs as they found them, blanks included; the address and date follow.
+            values = [text[:found.start()], *found.groups(), *text[found.end():].split(" ")]
         if len(values) != len(names):
             raise ValueError(f"ARC header line has {len(values)} fields instead of {len(names)}: {line[:200]!r}")
         header = dict(zip(names, values, strict=True))
@@ -117,7 +126,7 @@ def _schema(ddl: str) -> pa.Schema:
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).select(F.regexp_extract("path", "[^/]+$", 0).alias("name"), "content")
+    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("name"), "content")
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:

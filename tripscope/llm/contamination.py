@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,6 @@ UNSPACED = ((0x0E01, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19D
             (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF))
 
 
-@cache
 def _kinds() -> np.ndarray:
     """For each code point: part of a word, between words, or a word of its own."""
     kinds = np.zeros(0x40001, np.uint8)
@@ -52,6 +50,10 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
+#: Made once where the job starts; it goes to the executors with the functions that use it.
+KINDS = _kinds()
+
+
 def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, size in bytes and kind of each character outside ASCII."""
     at = np.flatnonzero(data >= 0xC0)
@@ -61,7 +63,7 @@ def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(1, 4):
         more = data[np.minimum(at + k, len(data) - 1)] & 0x3F
         code = np.where(k < size, code << 6 | more, code)
-    return at, size, _kinds()[np.minimum(code, 0x40000)]
+    return at, size, KINDS[np.minimum(code, 0x40000)]
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:

@@ -75,7 +75,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     # Of several labels for one document the largest counts.
     label = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return rules.apply_rules(docs, docs.join(label.where("quality = 1"), "doc_id", "left_semi"), label)
+    # Labels grow with the documents, so they are never broadcast.
+    return rules.apply_rules(docs, docs.join(label.where("quality = 1").hint("merge"), "doc_id", "left_semi"), label)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ from tripscope.llm.words import LOWER, text_slices
 TRAINING_CHARS = 40_000
 MAX_TEXT_CHARS = 4_000
 UNKNOWN = "und"
-#: Long texts are parsed in pieces of this many bytes side by side; a phrase ends with its piece.
+#: Long texts are parsed in pieces of this many bytes side by side, and then mended where a phrase spans two.
 PIECE_BYTES = 512
 
+#: Bytes of letters; outside ASCII any character may be part of a phrase.
 _LETTER = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)) \
     | (np.arange(256) >= 128)
 
@@ -37,6 +38,15 @@ def plain_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.where(letter, LOWER[data], np.uint8(32))[keep], sums[offsets]
 
 
+def has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each text holds a letter, in any script."""
+    sums = np.concatenate([[0], np.cumsum(_LETTER[data] & (data < 128))])
+    some = sums[offsets[1:]] > sums[offsets[:-1]]
+    for i in np.flatnonzero(~some).tolist():
+        some[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
+    return some
+
+
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """Transitions per state; the paths from state 0 spell the substrings of ``text``."""
     moves: list[dict[int, int]] = [{}]
@@ -81,24 +91,40 @@ class PhraseModel:
         size = np.diff(offsets)
         pieces = -(-size // PIECE_BYTES)
         row = np.repeat(np.arange(len(size)), pieces)
-        start = offsets[:-1][row] + PIECE_BYTES * (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        left = np.minimum(offsets[1:][row] - start, PIECE_BYTES)
-        order = np.argsort(-left, kind="stable")
-        row, start, left = row[order], start[order], left[order]
-        going = np.searchsorted(-left, -np.arange(PIECE_BYTES))
-        coded = self.codes[data]
-        letters = int(self.codes.max()) + 1
+        first = np.cumsum(pieces) - pieces
+        start = offsets[:-1][row] + PIECE_BYTES * (np.arange(len(row)) - first[row])
+        end = np.minimum(start + PIECE_BYTES, offsets[1:][row])
+        coded, letters = self.codes[data], int(self.codes.max()) + 1
+        later = np.flatnonzero(np.append(False, row[1:] == row[:-1])[:len(row)])
         found = np.zeros((len(size), len(self.languages)), np.int64)
+        some = size > 0
         for k, table in enumerate(self.tables):
-            state, count = np.zeros(len(row), np.int32), np.ones(len(row), np.int32)
+            moves = np.empty(len(data), np.int32)
+            parse = lambda at, state, table=table: table[state * letters + coded[at]]
+            order = np.argsort(start - end, kind="stable")
+            at, left, state = start[order], (end - start)[order], np.zeros(len(row), np.int32)
             for i in range(int(left.max(initial=0))):
-                n = going[i]
-                move = table[state[:n] * letters + coded[start[:n] + i]]
+                n = np.searchsorted(-left, -i)
+                moves[at[:n] + i] = move = parse(at[:n] + i, state[:n])
                 state[:n] = move >> 1
-                count[:n] += move & 1
+            # Each later piece goes on from the state that the one before ends in, until both ways of parsing meet.
+            piece = later
+            while len(piece):
+                at, state, ends = start[piece], moves[start[piece] - 1] >> 1, end[piece]
+                changed = []
+                while len(at):
+                    move, before = parse(at, state), moves[at]
+                    moves[at] = move
+                    at, apart = at + 1, move >> 1 != before >> 1
+                    changed.append(piece[apart & (at == ends)])
+                    go = apart & (at < ends)
+                    at, state, ends, piece = at[go], (move >> 1)[go], ends[go], piece[go]
+                # Where they don't meet, the next piece begins otherwise than thought.
+                piece = np.concatenate(changed) + 1
+                piece = piece[np.isin(piece, later)]
+            starts = np.append(0, np.cumsum(moves & 1))
             # After a letter that the language never has, the next phrase has not begun.
-            count -= state == 0
-            found[:, k] = np.bincount(row, count, len(size))
+            found[some, k] = 1 + (starts[offsets[1:]] - starts[offsets[:-1]])[some] - (moves[offsets[1:][some] - 1] >> 1 == 0)
         return found
 
 
@@ -154,8 +180,7 @@ def language(model: PhraseModel, text: Column) -> Column:
         names, scores = [], []
         for _, _, data, offsets in text_slices(texts):
             letters, at = plain_letters(data, offsets)
-            sums = np.concatenate([[0], np.cumsum(letters != 32)])
-            some = sums[at[1:]] > sums[at[:-1]]
+            some = has_letter(data, offsets)
             if not model.languages:
                 names += [UNKNOWN] * len(some)
                 scores.append(np.zeros(len(some)))

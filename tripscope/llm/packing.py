@@ -26,6 +26,8 @@ OVERHEAD = 16
 #: Pieces and tokens packed together at most, on average; more only add more such lots.
 LOT_PIECES = 200_000
 LOT_TOKENS = 10_000_000
+#: Sequences whose tokens are copied into one batch of results.
+OUTPUT_SEQUENCES = 250
 
 _SEQUENCES = "length int, used int, tokens array<int>, pieces array<struct<doc_id: long, start: long, n_tokens: int>>"
 
@@ -79,24 +81,37 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhead: int =
 
 
 def _pack_lot(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    """Pack all pieces of a partition, about ``LOT_TOKENS`` tokens."""
-    rows = [b for b in batches if b.num_rows]
+    """Pack all pieces of a partition, about ``LOT_TOKENS`` tokens.
+
+    The ids are held once, in the order they came; only ids, starts and sizes are sorted.
+    """
+    held, rows = bytearray(), []
+    for batch in batches:
+        if batch.num_rows:
+            held += batch["tokens"].flatten().to_numpy().tobytes()
+            # A copy: a column alone would keep the whole batch in memory.
+            rows.append(batch.select(["doc_id", "start", "n_tokens"]).take(pa.array(np.arange(batch.num_rows))))
     if not rows:
         return
-    lot = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    sizes = lot["n_tokens"].to_numpy().astype(np.int64)
-    sequence, length = pack(sizes, lengths)
-    order = np.argsort(sequence, kind="stable")
-    ends = np.searchsorted(sequence[order], np.arange(len(length) + 1)).astype(np.int32)
-    lot = lot.take(pa.array(order)).combine_chunks()
-    pieces = pa.StructArray.from_arrays(
-        [lot[c].combine_chunks() for c in ("doc_id", "start", "n_tokens")], names=["doc_id", "start", "n_tokens"])
-    used = np.bincount(sequence, sizes, len(length))
-    tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(used)).astype(np.int32)), lot["tokens"].combine_chunks().flatten())
-    whole = pa.record_batch([pa.array(length.astype(np.int32)), pa.array(used.astype(np.int32)), tokens,
-                             pa.ListArray.from_arrays(pa.array(ends), pieces)], names=["length", "used", "tokens", "pieces"])
-    for at in range(0, whole.num_rows, 1_000):
-        yield whole.slice(at, 1_000)
+    tokens, lot = np.frombuffer(held, np.int32), pa.Table.from_batches(rows).combine_chunks()
+    n = lot["n_tokens"].to_numpy().astype(np.int64)
+    lot = lot.append_column("begin", pa.array(np.cumsum(n) - n)).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    sequence, length = pack(lot["n_tokens"].to_numpy().astype(np.int64), lengths)
+    lot = lot.take(pa.array(np.argsort(sequence, kind="stable"))).combine_chunks()
+    ends = np.searchsorted(np.sort(sequence), np.arange(len(length) + 1))
+    for at in range(0, len(length), OUTPUT_SEQUENCES):
+        end = ends[at:at + OUTPUT_SEQUENCES + 1]
+        some = lot.slice(end[0], end[-1] - end[0])
+        n, begin = some["n_tokens"].to_numpy().astype(np.int64), some["begin"].to_numpy()
+        last = np.append(0, np.cumsum(n))
+        found = tokens[np.arange(last[-1]) + np.repeat(begin - last[:-1], n)]
+        cuts = last[end - end[0]]
+        pieces = pa.StructArray.from_arrays(
+            [some[c].combine_chunks() for c in ("doc_id", "start", "n_tokens")], names=["doc_id", "start", "n_tokens"])
+        yield pa.record_batch([
+            pa.array(length[at:at + OUTPUT_SEQUENCES].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(found)),
+            pa.ListArray.from_arrays(pa.array((end - end[0]).astype(np.int32)), pieces)], names=["length", "used", "tokens", "pieces"])
 
 
 def pack_documents(docs: DataFrame, ranks_path: str | None = None, lengths: tuple[int, ...] = LENGTHS,

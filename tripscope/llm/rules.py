@@ -34,7 +34,7 @@ def hashed_grams(words: Column) -> Column:
     """The bucket of each word and of each pair of neighbouring words."""
     bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(BUCKETS)).cast("int")
     return F.concat(F.transform(words, lambda w: bucket(w)),
-                    F.transform(words, lambda w, i: bucket(w, F.get(words, i + 1))))
+                    F.slice(F.transform(words, lambda w, i: bucket(w, F.get(words, i + 1))), 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
 def repeated_words(triples: Column, n_words: Column) -> Column:

@@ -16,8 +16,8 @@ from tripscope.llm.words import Words
 #: Splits a text into the pieces that byte-pair merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encoded pieces that a worker keeps before it starts over.
-CACHED_PIECES = 1_000_000
+#: Bytes of encoded pieces that a worker keeps before it starts over.
+CACHED_BYTES = 16 << 20
 
 
 def default_ranks() -> str:
@@ -75,7 +75,7 @@ class Subwords:
 
     def look_up(self, hashes: np.ndarray, piece: Callable[[int], bytes]) -> np.ndarray:
         """The place in ``cache`` of each hashed piece; new ones are encoded, ``piece(i)`` being the ``i``-th."""
-        if len(self.cache["hash"]) > CACHED_PIECES:
+        if sum(a.nbytes for a in self.cache.values()) > CACHED_BYTES:
             del self.cache
         known = self.cache
         place = np.searchsorted(known["hash"], hashes)
