@@ -1,7 +1,7 @@
 """Exact planar relations between a polygon and another geometry, on numpy arrays.
 
-Used inside Arrow-batched tasks after a Spark grid join has paired
-candidates. The method is classification: the other geometry's segments
+A plain one-pair-at-a-time version that the spatial joins are tested against.
+The method is classification: the other geometry's segments
 are split wherever they meet the polygon's rings, and each piece (and each
 point) is located in the polygon's interior, boundary or exterior; for two
 polygons the polygon's rings are classified against the other one as well.
@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import functions as F
 
 EPS = 1e-12
 EXTERIOR, BOUNDARY, INTERIOR = 0, 1, 2
@@ -62,30 +63,12 @@ def shape_from_arrays(kind, xs, ys, sizes, parts) -> Shape:
                  np.asarray(sizes, dtype=np.int64), np.asarray(parts, dtype=np.int64))
 
 
-def decide_batches(batches, layer: dict, with_distance: bool):
-    """Relation rows for batches of candidate pairs (pandas DataFrames).
-
-    ``layer`` maps a polygon id to its flat arrays ``(kind, xs, ys, ring
-    sizes, ring parts)``; each batch holds ``a_id, b_id`` and the other
-    geometry's flat arrays.
-    """
-    import pandas as pd
-
-    shapes = {k: Polygon(shape_from_arrays(*v)) for k, v in layer.items()}
-    columns = ["a_id", "b_id", "intersects", "interiors_meet", "a_contains_b",
-               "b_contains_a", "b_outside_a", "distance"]
-    for pdf in batches:
-        rows = []
-        for a_id, b_id, kind, xs, ys, sizes, parts in zip(
-            pdf["a_id"], pdf["b_id"], pdf["kind"], pdf["xs"], pdf["ys"], pdf["ring_sizes"], pdf["ring_part"]
-        ):
-            a_shape = shapes[a_id]
-            b_shape = shape_from_arrays(kind, xs, ys, sizes, parts)
-            rel = relate(a_shape, b_shape)
-            d = distance(a_shape, b_shape) if with_distance else float("nan")
-            rows.append((a_id, b_id, rel.intersects, rel.interiors_meet, rel.a_contains_b,
-                         rel.b_contains_a, rel.b_outside_a, d))
-        yield pd.DataFrame(rows, columns=columns)
+def flat_geometry(geometry):
+    """Geometry columns as flat arrays: kind, xs, ys, ring sizes and the part of each ring."""
+    parts, verts = geometry["parts"], F.flatten(F.flatten(geometry["parts"]))
+    return [geometry["type"].alias("kind"), F.transform(verts, lambda v: v["x"]).alias("xs"), F.transform(verts, lambda v: v["y"]).alias("ys"),
+            F.flatten(F.transform(parts, lambda p: F.transform(p, lambda r: F.size(r)))).alias("ring_sizes"),
+            F.flatten(F.transform(parts, lambda p, i: F.transform(p, lambda r: i))).alias("ring_part")]
 
 
 # Margin around a geometry's box when selecting the edges that can matter.

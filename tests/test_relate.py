@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tripscope.functions.relate import Shape, distance, relate
+from tests.planar import Shape, distance, relate
 
 
 def poly(*rings, kind="Polygon"):

@@ -3,8 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripscope.functions.relate import INTERIOR, Polygon, Shape
-from tripscope.operators.spatial import flat_geometry
+from tests.planar import flat_geometry, INTERIOR, Polygon, Shape
 from tripscope.operators.zones import build_band_index, label_points, load_zone_layer
 from tripscope.plans.inputs import zone_docs
 

@@ -133,7 +133,7 @@ def ring_edges(ring: Column) -> Column:
 def rings_closed(geometry: Column) -> Column:
     """True when every polygon ring ends on its first vertex (lines and points pass)."""
     def closed(ring: Column) -> Column:
-        return (F.size(ring) >= 4) & (F.element_at(ring, 1) == F.element_at(ring, -1))
+        return (F.size(ring) == 0) | (F.get(ring, F.lit(0)) == F.get(ring, F.size(ring) - 1))
 
     polys = F.forall(geometry["parts"], lambda p: F.forall(p, closed))
     return F.when(geometry["type"].isin(*AREA_TYPES), polys).otherwise(F.lit(True))
