@@ -16,7 +16,7 @@ spark = (SparkSession.builder.master("local[*]").config("spark.sql.shuffle.parti
 importable = F.udf(lambda _: __import__("importlib.util").util.find_spec("tripscope") is not None, "boolean")
 assert not spark.range(1).select(importable("id")).first()[0]
 for name in ("quality_scores", "passages_removed", "near_copy_groups", "packed_sequences", "toxicity_scores", "document_languages",
-             "benchmark_leaks", "target_like_documents", "nearest_vectors"):
+             "language_model_scores", "benchmark_leaks", "target_like_documents", "nearest_vectors"):
     assert getattr(jobs, name)(spark, sys.argv[2]).count(), name
 assert dialogue.repair_report(jobs.table(spark, sys.argv[2], "conversations")).count()
 """

@@ -58,6 +58,11 @@ class Subwords:
         """Bytes of each id."""
         return np.asarray([len(base64.b64decode(line.split()[0])) for line in self.ranks.splitlines() if line])
 
+    @cached_property
+    def opens_word(self) -> np.ndarray:
+        """Whether each id begins with a blank."""
+        return np.asarray([base64.b64decode(line.split()[0])[:1] == b" " for line in self.ranks.splitlines() if line])
+
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, and how many each has, from one call of the encoder.
 
