@@ -6,12 +6,12 @@ The idle gap after a trip is the next pickup minus this drop-off.
 
 Skew: a single licence can hold a large share of all trips (a placeholder
 licence shared by many vehicles). A window partitioned by licence alone
-would put all of it in one task. Licences with more than ``target_rows``
-trips are therefore cut into time chunks of about ``target_rows`` trips;
-the window runs per (licence, chunk), and the few rows at chunk edges are
-stitched together through a small table whose size is bounded by
-``total trips / target_rows``. Ordinary licences are one chunk and pay
-nothing extra.
+would put all of it in one task. The trips of licences with more than
+``target_rows`` are therefore range-partitioned in timeline order into chunks
+of about that size, however many of them share a pickup time or are equal. The
+window runs per (licence, chunk), and the rows at chunk edges are stitched together
+through a broadcast table of at most ``2 * MAX_CHUNKS`` rows. Ordinary licences are
+one chunk and pay nothing extra.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ ORDER_COLUMNS = ["pickup_ts", "dropoff_ts"] + TIE_COLUMNS
 
 # Trips per window partition above which a licence is split into chunks.
 DEFAULT_TARGET_ROWS = 250_000
+# Chunks of all split licences together; beyond it chunks grow instead.
+MAX_CHUNKS = 50_000
 
 _KEYS = ["_lk", "_ln", "_chunk"]
 
@@ -47,49 +49,32 @@ def _driver_key(df: DataFrame) -> DataFrame:
     )
 
 
-def hot_drivers(trips: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame | None:
-    """Licences with more than ``target_rows`` trips and the width of their time chunks.
+def hot_drivers(trips: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, int] | None:
+    """Licences to split, as ``_lk, _ln``, and the number of chunks for all their trips.
 
-    Returns ``_lk, _ln, _t0, _t1, _width`` (seconds). The chunk grid spans
-    the 1st to 99th percentile of the licence's pickup times, so a few
-    outlying times cannot squeeze the rest into one chunk. At most
-    ``trips / target_rows`` rows, and materialized so it is computed once;
-    None when no licence is that large.
+    These are the licences with more than ``target_rows`` trips, or more than a
+    ``MAX_CHUNKS``-th of the trips of all such licences, so there are fewer than
+    ``MAX_CHUNKS`` of them. None when no licence is that large.
     """
-    keyed = _driver_key(trips.select("license", "pickup_ts"))
-    counts = materialize(keyed.groupBy("_lk", "_ln").agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") > target_rows
-    ))
-    if counts.isEmpty():
+    counts = materialize(_driver_key(trips.select("license")).groupBy("_lk", "_ln").agg(
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows), "large-licences")
+    total = counts.agg(F.sum("_n")).first()[0]
+    if total is None:
         return None
-    t = F.unix_seconds("pickup_ts")
-    hot_rows = keyed.join(F.broadcast(counts), on=["_lk", "_ln"], how="inner")
-    stats = hot_rows.groupBy("_lk", "_ln").agg(
-        F.first("_n").alias("_n"),
-        F.percentile_approx(t, [0.01, 0.99], 1000).alias("_p"),
-    )
-    lo = F.col("_p")[0]
-    hi = F.col("_p")[1]
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) * F.lit(target_rows) / F.col("_n")))
-    return materialize(
-        stats.select("_lk", "_ln", lo.alias("_t0"), hi.alias("_t1"), width.cast("long").alias("_width"))
-    )
+    target_rows = max(target_rows, -(-total // MAX_CHUNKS))
+    return counts.where(F.col("_n") > target_rows).select("_lk", "_ln"), -(-total // target_rows)
 
 
-def _chunked(trips: DataFrame, hot: DataFrame | None) -> DataFrame:
-    keyed = _driver_key(trips)
-    if hot is None:
-        return keyed.withColumn("_chunk", F.lit(0).cast("long")).withColumn("_hot", F.lit(False))
-    joined = keyed.join(F.broadcast(hot), on=["_lk", "_ln"], how="left")
-    t = F.least(F.greatest(F.unix_seconds("pickup_ts"), F.col("_t0")), F.col("_t1"))
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((t - F.col("_t0")) / F.col("_width"))
-    ).cast("long")
-    return (
-        joined.withColumn("_chunk", chunk)
-        .withColumn("_hot", F.col("_width").isNotNull())
-        .drop("_t0", "_t1", "_width")
-    )
+def timeline_chunks(trips: DataFrame, chunks: int) -> DataFrame:
+    """``trips`` (with driver keys) plus ``_chunk``: ranges of about equal size in timeline order.
+
+    Chunk ``i`` is partition ``i`` of the result. The trips are written with a random
+    last sort key first, so that equal trips can be divided too, and alike when a
+    lost task runs again.
+    """
+    drawn = materialize(trips.withColumn("_tie", F.rand(7)), "large-timelines")
+    ranges = drawn.repartitionByRange(chunks, "_lk", "_ln", *_order(ORDER_COLUMNS), "_tie").drop("_tie")
+    return ranges.withColumn("_chunk", F.spark_partition_id()).repartitionById(chunks, "_chunk")
 
 
 def _ranked(trips: DataFrame, target_rows: int | None) -> DataFrame:
@@ -100,13 +85,20 @@ def _ranked(trips: DataFrame, target_rows: int | None) -> DataFrame:
     instead of being shuffled three times. Without them the edge branches
     are empty and fold away.
     """
-    hot = hot_drivers(trips, target_rows) if target_rows else None
-    staged = _chunked(trips, hot)
     w = Window.partitionBy(*_KEYS).orderBy(*_order(ORDER_COLUMNS))
-    ranked = staged.withColumn("_seq", F.row_number().over(w)).withColumn(
-        "_next_pickup", F.lead("pickup_ts").over(w)
-    )
-    return materialize(ranked, "ranked-trips") if hot is not None else ranked
+
+    def rank(chunked: DataFrame, hot: bool) -> DataFrame:
+        return chunked.withColumn("_hot", F.lit(hot)).withColumn("_seq", F.row_number().over(w)).withColumn(
+            "_next_pickup", F.lead("pickup_ts").over(w))
+
+    keyed = _driver_key(trips)
+    found = hot_drivers(trips, target_rows) if target_rows else None
+    if found is None:
+        return rank(keyed.withColumn("_chunk", F.lit(0)), False)
+    hot, chunks = F.broadcast(found[0]), found[1]
+    whole = keyed.join(hot, ["_lk", "_ln"], "left_anti").withColumn("_chunk", F.lit(0))
+    split = timeline_chunks(keyed.join(hot, ["_lk", "_ln"], "left_semi"), chunks)
+    return materialize(rank(whole, False).unionByName(rank(split, True)), "ranked-trips")
 
 
 def _chunk_edges(ranked: DataFrame) -> DataFrame:
