@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.parsing import parse_int, parse_timestamp
 from tripscope.operators.cleaning import sample_rows
 from tripscope.operators.demand import _day
-from tripscope.operators.zones import build_band_index, label_points, load_zone_layer
+from tripscope.operators.zones import build_cell_index, label_points, load_zone_layer
 from tripscope.plans import idle, tips, trips
 
 
@@ -69,7 +69,7 @@ def layer(spark, *rings):
 
 
 def zones_of(spark, docs, points):
-    index = build_band_index(load_zone_layer(docs, "z.geojson"))
+    index = build_cell_index(load_zone_layer(docs, "z.geojson"))
     found = label_points(spark.createDataFrame(points, "x double, y double"), index, "x", "y", "zone")
     return {(r["x"], r["y"]): r["zone"] for r in found.collect()}
 

@@ -1,10 +1,10 @@
-"""Band-index zone labels equal brute-force point location on random points."""
+"""Cell-index zone labels equal brute-force point location on random points."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.planar import flat_geometry, INTERIOR, Polygon, Shape
-from tripscope.operators.zones import build_band_index, label_points, load_zone_layer
+from tripscope.operators.zones import build_cell_index, label_points, load_zone_layer
 from tripscope.plans.inputs import zone_docs
 
 
@@ -32,7 +32,7 @@ def test_random_points_match_brute_force(spark, smoke):
         want.append(label)
         near_ring.append(close)
     df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(zip(px, py))], "i int, x double, y double")
-    got = {r["i"]: r["zone"] for r in label_points(df, build_band_index(layer), "x", "y", "zone").collect()}
+    got = {r["i"]: r["zone"] for r in label_points(df, build_cell_index(layer), "x", "y", "zone").collect()}
     mismatches = [i for i in range(len(px)) if not near_ring[i] and got[i] != want[i]]
     assert len(got) == len(px)
     assert not mismatches, [(px[i], py[i], got[i], want[i]) for i in mismatches[:5]]

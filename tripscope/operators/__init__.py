@@ -2,7 +2,7 @@
 
 * ``ingest``     -- null-safe trip/fare join, strict typing, quarantine
 * ``cleaning``   -- duration and coordinate filters, city box, samples
-* ``zones``      -- zone layers, priorities, band-indexed point labelling
+* ``zones``      -- zone layers, priorities, point labelling by grid cells
 * ``timeline``   -- skew-aware driver timelines, idle gaps and shifts
 * ``conflicts``  -- idle thresholds, conflicts, top-k
 * ``profiling``  -- duration histogram, value profiles, density grid

@@ -4,13 +4,13 @@ A zone layer is a small polygon table (districts, tracts) read from a
 FeatureCollection. Points are labelled with the containing zone of lowest
 ``priority`` (code ascending, larger area first, file order last), or "NA".
 
-The lookup is an ordinary broadcast hash join. Polygon edges are cut into
-horizontal latitude bands; each band row holds the few edges that cross it.
-A point joins the one band row of its latitude and counts, per polygon part,
-the band edges its eastward ray crosses: an odd number of the shell's, and of
-no hole's, means inside. No Python runs and no trip
-is shuffled: the trip side streams through the join, and the band table's
-size is counted before it is broadcast.
+The lookup is an ordinary hash join on grid cells. A cell that no polygon edge
+meets carries the label of all its points. Only cells on a boundary carry edges:
+a point there counts, per polygon part, the edges its eastward ray crosses. An odd
+number of the shell's, and of no hole's, means inside. No Python runs and no trip is
+shuffled: the trip side streams through the join, and the cell table's size is
+counted before it is broadcast. A larger layer is joined by shuffle on the same cells,
+where adaptive execution splits the crowded ones.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from tripscope.functions.geometry import AREA_TYPES, geometry_area, ring_edges
 from tripscope.session import materialize
 from tripscope.sources.geojson import read_feature_collections
 
-# Band table rows above this count are joined by shuffle instead of broadcast.
-MAX_BROADCAST_BAND_ENTRIES = 4_000_000
+# Cells and edges above this count are joined by shuffle instead of broadcast.
+MAX_BROADCAST_ENTRIES = 4_000_000
+# Rows and columns of the grid.
+GRID_LINES = 512
 
 
 def feature_layer(docs: DataFrame, file_name: str) -> DataFrame:
@@ -113,120 +115,128 @@ def tract_residents(docs: DataFrame, file_name: str = "tracts.geojson") -> DataF
     return with_priority(layer)
 
 
+def _crossed(edges: Column, x: Column, y: Column) -> Column:
+    """The edges that a ray from (x, y) to the east crosses."""
+    return F.filter(edges, lambda e: ((e["y1"] > y) != (e["y2"] > y)) & (x < e["x1"] + (y - e["y1"]) * e["k"]))
+
+
+def _inside(edges: Column, x: Column, y: Column) -> Column:
+    """True when (x, y) is within the shell (ring 0) and no hole of the part with these edges."""
+    def odd(crossed: Column, ring: Column) -> Column:
+        return F.size(F.filter(crossed, lambda e: e["ring"] == ring)) % 2 == 1
+
+    def within(crossed: Column) -> Column:
+        return odd(crossed, F.lit(0)) & ~F.exists(crossed, lambda e: (e["ring"] > 0) & odd(crossed, e["ring"]))
+
+    # The one-element array binds the crossed edges to a name, so they are found once.
+    return F.exists(F.array(_crossed(edges, x, y)), within)
+
+
 @dataclass
-class BandIndex:
-    """Edges of a zone layer grouped by latitude band.
-
-    ``table`` has one row per band ``floor(y / height)``: ``band`` and
-    ``parts``, an array with one entry per polygon part crossing the band:
-    ``struct<priority, part, label, xmin, xmax, edges>``, where ``xmin`` and
-    ``xmax`` bound the part's edges in the band and ``edges`` is an array of
-    ``struct<y1, y2, x1, k, ring>`` (``k`` the inverse slope of the never
-    horizontal edge, ``ring`` 0 for the shell). ``entries`` is the total number of edge entries,
+class CellIndex:
+    """A zone layer by grid cells of ``width`` by ``height`` degrees.
+
+    ``table`` has one row per cell that a zone meets: ``cell``, ``cover``, the
+    ``struct<priority, label>`` of the first zone that covers all of it, and ``parts``,
+    an array of ``struct<priority, label, edges>`` with the polygon parts of earlier zones
+    whose boundary meets the cell. ``edges`` holds the part's edges that a ray from the
+    cell to the east can cross, as ``struct<y1, y2, x1, k, ring, ...>`` (``k`` the inverse
+    slope of the never horizontal edge). ``entries`` is the number of cells and edges,
     checked before the table is broadcast.
     """
 
     table: DataFrame
+    width: float
     height: float
     entries: int
 
-    def band_of(self, y: Column) -> Column:
-        finite = F.abs(y) < F.lit(float("inf"))
-        return F.when(finite, F.floor(y / F.lit(self.height)).cast("long"))
+    def cell_of(self, x: Column, y: Column) -> Column:
+        """The cell's number; null for points that are not finite or far outside the world."""
+        column, row = x / F.lit(self.width), y / F.lit(self.height)
+        # NaN is greater than any number.
+        near = (F.abs(column) < (1 << 30)) & (F.abs(row) < (1 << 30))
+        return F.when(near, F.floor(row) * (1 << 32) + F.floor(column))
 
 
-def build_band_index(zones: DataFrame, height: float = 0.001, max_bands: int = 4096) -> BandIndex:
-    """Index a zone table (``priority, label, geometry``) by latitude bands.
+def build_cell_index(zones: DataFrame, size: float = 0.001) -> CellIndex:
+    """Index a zone table (``priority, label, geometry``) by grid cells.
 
-    Bands are ``height`` degrees high, or taller when the layer spans more
-    than ``max_bands`` of them, which bounds the table for large layers.
-    Only polygon layers are indexed. Horizontal edges never cross a ray and
-    are dropped; every other edge is listed in each band its latitude range
-    touches. The band table is written once, so lookups read it instead of
-    re-parsing the layer.
+    Cells are ``size`` degrees wide and high, or larger where the layer spans more
+    than ``GRID_LINES`` of them. Only polygon layers are indexed. Horizontal edges mark
+    cells as boundary but are not kept, since no ray crosses them. The table is written
+    once, so lookups read it instead of re-parsing the layer.
     """
     polys = zones.where(F.col("geometry.type").isin(*AREA_TYPES))
     parts = polys.select("priority", "label", F.posexplode("geometry.parts").alias("part", "rings"))
     rings = parts.select("priority", "label", "part", F.posexplode("rings").alias("ring_no", "ring"))
     edges = rings.select("priority", "label", "part", "ring_no", F.explode(ring_edges(F.col("ring"))).alias("e"))
+    finite = [F.abs(F.col(c)) < float("inf") for c in ("x1", "y1", "x2", "y2")]
     edges = edges.select("priority", "label", "part", "ring_no", "e.*").where(
-        F.col("x1").isNotNull() & F.col("y1").isNotNull() & F.col("x2").isNotNull()
-        & F.col("y2").isNotNull() & (F.col("y1") != F.col("y2"))
-    )
-    span = edges.agg((F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))).alias("s")).first()["s"]
-    if span is not None and span == span and span < float("inf"):
-        height = max(height, span / max_bands)
-    index = BandIndex(None, float(height), 0)
-    b_lo = index.band_of(F.least("y1", "y2"))
-    b_hi = index.band_of(F.greatest("y1", "y2"))
-    entry = F.struct(
-        F.col("y1"), F.col("y2"), F.col("x1"),
-        ((F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("k"), F.col("ring_no").alias("ring"),
-    )
-    spread = edges.where(b_lo.isNotNull() & b_hi.isNotNull()).select(
-        "priority", "part", "label", F.least("x1", "x2").alias("xa"), F.greatest("x1", "x2").alias("xb"),
-        F.explode(F.sequence(b_lo, b_hi)).alias("band"), entry.alias("edge"))
-    per_part = spread.groupBy("band", "priority", "part", "label").agg(
-        F.min("xa").alias("xmin"), F.max("xb").alias("xmax"), F.collect_list("edge").alias("edges"),
-    )
-    part = F.struct(
-        F.col("priority").cast("int").alias("priority"), F.col("part").cast("int").alias("part"),
-        "label", "xmin", "xmax", "edges",
-    )
-    table = materialize(per_part.groupBy("band").agg(F.collect_list(part).alias("parts")))
-    index.table = table
-    index.entries = table.agg(
-        F.coalesce(F.sum(F.aggregate("parts", F.lit(0), lambda acc, p: acc + F.size(p["edges"]))), F.lit(0))
-    ).first()[0]
-    return index
-
-
-def label_points(df: DataFrame, index: BandIndex, x: str, y: str, out: str,
+        finite[0] & finite[1] & finite[2] & finite[3])
+    spans = edges.agg(*[(F.max(F.greatest(f"{c}1", f"{c}2")) - F.min(F.least(f"{c}1", f"{c}2"))) for c in "xy"]).first()
+    width, height = (max(size, (span or 0.0) / GRID_LINES) for span in spans)
+
+    # Edges by the rows of cells they pass, each with its range of longitude there.
+    sloped = F.col("y1") != F.col("y2")
+    k = F.when(sloped, (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    passed = edges.withColumn("k", k).withColumn(
+        "row", F.explode(F.sequence(F.floor(low / height), F.floor(high / height))))
+    ends = [F.when(sloped, F.col("x1") + (y - F.col("y1")) * F.col("k")).otherwise(F.col(x)) for x, y in (
+        ("x1", F.greatest(low, F.col("row") * height)), ("x2", F.least(high, (F.col("row") + 1) * height)))]
+    edge = F.struct("y1", "y2", "x1", "k", F.col("ring_no").alias("ring"),
+                    F.least(*ends).alias("west"), F.greatest(*ends).alias("east"))
+    by_row = passed.select("priority", "label", "part", "row", edge.alias("edge")).groupBy(
+        "row", "priority", "label", "part").agg(
+        F.min("edge.west").alias("west"), F.max("edge.east").alias("east"), F.collect_list("edge").alias("edges"))
+
+    west, east = F.col("column") * width, (F.col("column") + 1) * width
+    cells = by_row.select("row", "priority", "label", "edges", F.explode(F.sequence(
+        F.floor(F.col("west") / width), F.floor(F.col("east") / width))).alias("column"))
+    met = F.exists("edges", lambda e: (e["west"] <= east) & (e["east"] >= west))
+    covered = ~met & _inside(F.col("edges"), (west + east) / 2, (F.col("row") + 0.5) * height)
+    zone = [F.col("priority").cast("int").alias("priority"), "label"]
+    by_cell = cells.select(
+        (F.col("row") * (1 << 32) + F.col("column")).alias("cell"),
+        F.when(covered, F.struct(*zone)).alias("cover"),
+        F.when(met, F.struct(*zone, F.filter(
+            "edges", lambda e: (e["east"] >= west) & e["k"].isNotNull()).alias("edges"))).alias("part"),
+    ).where("cover IS NOT NULL OR part IS NOT NULL").groupBy("cell").agg(
+        F.min("cover").alias("cover"), F.collect_list("part").alias("parts"))
+    first = F.col("cover.priority")
+    table = materialize(by_cell.withColumn(
+        "parts", F.filter("parts", lambda p: first.isNull() | (p["priority"] < first))), "zone-cells")
+    size_of = F.aggregate("parts", F.lit(1), lambda n, p: n + F.size(p["edges"]))
+    return CellIndex(table, width, height, table.agg(F.coalesce(F.sum(size_of), F.lit(0))).first()[0])
+
+
+def label_points(df: DataFrame, index: CellIndex, x: str, y: str, out: str,
                  default: str = "NA") -> DataFrame:
     """Add ``out``: the label of the lowest-priority zone containing (x, y), else ``default``.
 
-    Exactly one output row per input row. Only parts whose edges in the
-    point's band straddle its longitude are tested: a ray from a point left
-    or right of all of a part's edges crosses that part an even number of
-    times. Points on a ring may go either way; NaN and out-of-range points
-    get ``default``.
+    Exactly one output row per input row. Points on a ring may go either way; NaN
+    and out-of-range points get ``default``.
     """
-    band_col = f"_band_{out}"
-    edges_col = f"_edges_{out}"
-    table = index.table.select(F.col("band").alias(band_col), F.col("parts").alias(edges_col))
-    if index.entries <= MAX_BROADCAST_BAND_ENTRIES:
+    cell, cover, parts = (f"_{name}_{out}" for name in ("cell", "cover", "parts"))
+    table = index.table.toDF(cell, cover, parts)
+    if index.entries <= MAX_BROADCAST_ENTRIES:
         table = F.broadcast(table)
-    staged = df.withColumn(band_col, index.band_of(F.col(y)))
-    joined = staged.join(table, on=band_col, how="left")
     px, py = F.col(x), F.col(y)
-
-    def crosses(e: Column) -> Column:
-        return ((e["y1"] > py) != (e["y2"] > py)) & (px < e["x1"] + (py - e["y1"]) * e["k"])
-
-    near = F.filter(F.col(edges_col), lambda p: (p["xmin"] <= px) & (px <= p["xmax"]))
-
-    def odd(crossed: Column, ring: Column) -> Column:
-        return F.size(F.filter(crossed, lambda e: e["ring"] == ring)) % 2 == 1
-
-    def within(crossed: Column) -> Column:
-        in_hole = F.exists(crossed, lambda e: (e["ring"] > 0) & odd(crossed, e["ring"]))
-        return odd(crossed, F.lit(0)) & ~in_hole
-
-    # The one-element array binds the crossed edges to a name, so they are found once.
-    inside = F.filter(near, lambda p: F.exists(F.array(F.filter(p["edges"], crosses)), within))
-    best = F.array_min(F.transform(
-        inside, lambda p: F.struct(p["priority"].alias("priority"), p["label"].alias("label"))))
-    label = F.coalesce(best["label"], F.lit(default))
-    return joined.withColumn(out, label).drop(band_col, edges_col)
+    joined = df.withColumn(cell, index.cell_of(px, py)).join(table, on=cell, how="left")
+    around = F.filter(parts, lambda p: _inside(p["edges"], px, py))
+    first = F.array_min(F.transform(around, lambda p: F.struct(p["priority"].alias("priority"), p["label"].alias("label"))))
+    # Parts listed beside a cover belong to earlier zones.
+    label = F.when(F.size(parts) > 0, F.coalesce(first["label"], F.col(cover)["label"])).otherwise(F.col(cover)["label"])
+    return joined.withColumn(out, F.coalesce(label, F.lit(default))).drop(cell, cover, parts)
 
 
-def zone_lookup(trips: DataFrame, index: BandIndex) -> DataFrame:
+def zone_lookup(trips: DataFrame, index: CellIndex) -> DataFrame:
     """Drop-off point of each trip with its zone label: ``dropoff_x, dropoff_y, zone``."""
     labelled = label_points(trips.select("dropoff_x", "dropoff_y"), index, "dropoff_x", "dropoff_y", "zone")
     return labelled
 
 
-def zone_both_ends(trips: DataFrame, index: BandIndex) -> DataFrame:
+def zone_both_ends(trips: DataFrame, index: CellIndex) -> DataFrame:
     """Trips plus ``pickup_zone`` and ``dropoff_zone`` from one zone index."""
     out = label_points(trips, index, "pickup_x", "pickup_y", "pickup_zone")
     return label_points(out, index, "dropoff_x", "dropoff_y", "dropoff_zone")
@@ -249,7 +259,7 @@ def zone_flow_matrix(zoned: DataFrame) -> DataFrame:
     return zoned.groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("n"))
 
 
-def trips_by_zone(trips: DataFrame, stages: dict[str, Column], index: BandIndex) -> DataFrame:
+def trips_by_zone(trips: DataFrame, stages: dict[str, Column], index: CellIndex) -> DataFrame:
     """Trip counts by drop-off zone for nested stages of one trip table: ``stage, zone, n``.
 
     ``stages`` maps a stage name to the condition its trips meet. Points are
@@ -269,10 +279,10 @@ def trips_by_zone(trips: DataFrame, stages: dict[str, Column], index: BandIndex)
     return out.where(F.col("n") > 0)
 
 
-def tract_trip_rates(trips: DataFrame, tracts: DataFrame, index: BandIndex) -> DataFrame:
+def tract_trip_rates(trips: DataFrame, tracts: DataFrame, index: CellIndex) -> DataFrame:
     """Pickups and drop-offs per tract, and pickups per thousand residents.
 
-    ``tracts`` is a ``tract_residents`` table and ``index`` its band index. Tracts
+    ``tracts`` is a ``tract_residents`` table and ``index`` its cell index. Tracts
     without trips are listed; tracts that share a name stay apart.
     """
     zoned = zone_both_ends(trips.select("pickup_x", "pickup_y", "dropoff_x", "dropoff_y"), index)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripscope.operators.cleaning import clean_trips
 from tripscope.operators.ingest import join_trips_fares
 from tripscope.operators.timeline import idle_gaps
-from tripscope.operators.zones import BandIndex, build_band_index, label_points, load_zone_layer
+from tripscope.operators.zones import CellIndex, build_cell_index, label_points, load_zone_layer
 from tripscope.session import job_folder, materialize, table_version
 from tripscope.sources.typed_store import read_typed, write_parse_outcome
 from tripscope.sources.tables import read_fare_table, read_trip_table
@@ -84,25 +84,25 @@ def geo_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "geo_features"))
 
 
-_INDEXES: dict[tuple, BandIndex] = {}
+_INDEXES: dict[tuple, CellIndex] = {}
 
 
-def _index(spark: SparkSession, data_dir: str, file_name: str, label: str) -> BandIndex:
-    """Band index of one layer, built once per session and layer source."""
+def _index(spark: SparkSession, data_dir: str, file_name: str, label: str) -> CellIndex:
+    """Cell index of one layer, built once per session and layer source."""
     key = (spark.sparkContext.applicationId, input_version(spark, data_dir, "zone_documents"), file_name, label)
     if key not in _INDEXES:
         layer = materialize(load_zone_layer(zone_docs(spark, data_dir), file_name, label), "zone-layer")
-        _INDEXES[key] = build_band_index(layer)
+        _INDEXES[key] = build_cell_index(layer)
     return _INDEXES[key]
 
 
-def district_index(spark: SparkSession, data_dir: str) -> BandIndex:
-    """Latitude-band index of the district layer, labelled by borough."""
+def district_index(spark: SparkSession, data_dir: str) -> CellIndex:
+    """Cell index of the district layer, labelled by borough."""
     return _index(spark, data_dir, DISTRICTS, "borough")
 
 
-def tract_index(spark: SparkSession, data_dir: str) -> BandIndex:
-    """Latitude-band index of the tract layer, labelled by tract name."""
+def tract_index(spark: SparkSession, data_dir: str) -> CellIndex:
+    """Cell index of the tract layer, labelled by tract name."""
     return _index(spark, data_dir, TRACTS, "name")
 
 

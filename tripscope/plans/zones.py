@@ -62,7 +62,7 @@ def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_trip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi use per tract: pickups, drop-offs and pickups per thousand residents."""
     tracts = materialize(zones.tract_residents(zone_docs(spark, data_dir), TRACTS), "tracts")
-    return zones.tract_trip_rates(clean_trip_rows(spark, data_dir), tracts, zones.build_band_index(tracts))
+    return zones.tract_trip_rates(clean_trip_rows(spark, data_dir), tracts, zones.build_cell_index(tracts))
 
 
 # DuckDB reference SQL of the deterministic jobs above (checked by the tests).

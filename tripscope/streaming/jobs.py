@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripscope.operators.cleaning import clean_trips
 from tripscope.operators.ingest import join_trips_fares, typed_rows, with_parse_outcome
 from tripscope.operators.timeline import idle_gaps
-from tripscope.operators.zones import BandIndex, label_points
+from tripscope.operators.zones import CellIndex, label_points
 from tripscope.schemas import TRIP_SCHEMA
 from tripscope.sources.typed_store import read_typed
 
@@ -93,7 +93,7 @@ def read_stream_typed(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_typed(spark, f"{out_dir}/parsed")
 
 
-def stream_zone_counts(trips: DataFrame, fares: DataFrame, index: BandIndex, out_dir: str,
+def stream_zone_counts(trips: DataFrame, fares: DataFrame, index: CellIndex, out_dir: str,
                        checkpoint: str) -> StreamingQuery:
     """Running clean-trip counts by drop-off zone, kept as a small table in ``out_dir/counts``.
 
@@ -116,7 +116,7 @@ def _bucket(license_col: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def stream_idle_gaps(trips: DataFrame, fares: DataFrame, index: BandIndex, out_dir: str,
+def stream_idle_gaps(trips: DataFrame, fares: DataFrame, index: CellIndex, out_dir: str,
                      checkpoint: str, buckets: int = GAP_BUCKETS) -> StreamingQuery:
     """Idle gaps kept exact while trips arrive late and out of order.
 
