@@ -19,20 +19,31 @@ DEFAULT_CAP = 14_400
 def exact_quantile(values: DataFrame, col: str, q: float) -> DataFrame:
     """One row ``threshold, n``: the value at 1-based rank ceil(q n) of ``col``, ascending.
 
-    Built from a histogram with one row per distinct value, so it suits
-    columns with a bounded set of values. Null threshold when n is 0.
+    ``col`` holds whole numbers of 32 bits. A histogram of their upper 16 bits finds
+    the range that holds the value, then one of the lower 16 bits finds it there, so
+    no step orders more than 65,536 rows however many values there are. Null
+    threshold when n is 0.
     """
-    hist = values.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    ranked = hist.select(
-        col, F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(total).alias("_n")
-    )
-    target = F.ceil(F.lit(q) * F.col("_n"))
-    return ranked.agg(
-        F.min(F.when(F.col("_cum") >= target, F.col(col))).alias("threshold"),
-        F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("n"),
-    )
+    counts = values.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("c"))
+    upper = F.floor(F.col("value") / _RANGE)
+    total = F.sum("c").over(Window.partitionBy())
+    ranges = counts.groupBy(upper.alias("range")).agg(F.sum("c").alias("c"))
+    chosen = _until(ranges, "range").withColumn("n", total).where(
+        (F.col("before") < F.ceil(q * F.col("n"))) & (F.ceil(q * F.col("n")) <= F.col("before") + F.col("c")))
+    found = chosen.select("range", (F.ceil(q * F.col("n")) - F.col("before")).alias("rank"), "n")
+    near = counts.join(F.broadcast(found), upper == F.col("range"))
+    return _until(near, "value").where(F.col("before") < F.col("rank")).agg(
+        F.max("value").alias("threshold"), F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n"))
+
+
+# Values in one range of the first histogram.
+_RANGE = 1 << 16
+
+
+def _until(histogram: DataFrame, col: str) -> DataFrame:
+    """``histogram`` plus ``before``, the sum of its counts ``c`` at smaller values of ``col``."""
+    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    return histogram.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
 
 
 def positive_gaps(gaps: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
