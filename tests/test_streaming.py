@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tripscope.plans import idle, streams, trips, zones
-from tripscope.plans.inputs import district_index, raw_fares
+from tripscope.plans.inputs import district_index, raw_fares, raw_trips
 from tripscope.streaming import jobs
 
 
@@ -77,3 +77,11 @@ def test_a_job_run_again_with_its_folder_goes_on_from_there(spark, smoke):
     first = streams.stream_ingest_trips(spark, smoke, folder).count()
     assert first > 0
     assert streams.stream_ingest_trips(spark, smoke, folder).count() == first
+
+
+def test_a_batch_shuffles_only_its_trips(spark, odd):
+    stored = jobs.store_fares(raw_fares(spark, odd))
+    merged = jobs.join_stored_fares(raw_trips(spark, odd), stored)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan
+    assert_same_rows(merged, trips.JOIN_TRIPS_FARES_SQL, odd)

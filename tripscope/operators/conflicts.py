@@ -123,6 +123,24 @@ def short_trips_by_driver(trips: DataFrame, q: float = DEFAULT_Q) -> DataFrame:
     return short.groupBy("license").agg(F.count(F.lit(1)).alias("n"))
 
 
+def conflict_excess(gaps: DataFrame, threshold: Column, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Per driver, conflicts beside those expected from where the driver waits.
+
+    ``license, gaps, conflicts, expected, ratio``. ``expected`` sums, over the driver's
+    gaps, the share of conflicts among all gaps of the gap's zone. A ratio above 1 means more
+    conflicts than the zones explain; it is null when none are expected.
+    """
+    counts = F.count(F.lit(1)).alias("gaps"), F.count_if(F.col("seconds") < threshold).alias("conflicts")
+    # Drivers by zone are few beside their gaps, and both sums start from them.
+    by_both = positive_gaps(gaps, cap).groupBy("license", "zone").agg(*counts)
+    rates = by_both.groupBy("zone").agg((F.sum("conflicts") / F.sum("gaps")).alias("rate"))
+    placed = by_both.alias("d").join(rates.alias("z"), F.col("d.zone").eqNullSafe(F.col("z.zone")))
+    out = placed.groupBy("license").agg(
+        F.sum("gaps").alias("gaps"), F.sum("conflicts").alias("conflicts"),
+        F.sum(F.col("gaps") * F.col("rate")).alias("expected"))
+    return out.withColumn("ratio", F.when(F.col("expected") > 0, F.col("conflicts") / F.col("expected")))
+
+
 def idle_stats_by_zone(gaps: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of positive gaps per zone (no upper limit)."""
     return gaps.where(F.col("seconds") > 0).groupBy("zone").agg(

@@ -63,6 +63,12 @@ def top_conflict_drivers(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return cf.top_conflict_drivers(cf.conflicts_by_driver(gaps, threshold), k)
 
 
+def conflict_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers' conflicts beside those that the districts they wait in explain."""
+    gaps, threshold = _conflicts(spark, data_dir)
+    return cf.conflict_excess(gaps, threshold)
+
+
 def sql_over_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register per-driver conflict counts as a view and total them in SQL."""
     gaps, threshold = _conflicts(spark, data_dir)
@@ -108,6 +114,12 @@ FROM gaps WHERE seconds > 0 GROUP BY zone"""
 IDLE_QUANTILE_SQL = _R.GAPS_WITH + " SELECT threshold, n_gaps FROM thr"
 CONFLICTS_BY_DRIVER_SQL = _R.GAPS_WITH + " SELECT license, count(*) AS n FROM conf GROUP BY license"
 CONFLICTS_BY_ZONE_SQL = _R.GAPS_WITH + " SELECT zone, count(*) AS n FROM conf GROUP BY zone"
+CONFLICT_EXCESS_SQL = _R.GAPS_WITH + """,
+waits AS (SELECT license, zone, CAST(seconds < threshold AS INTEGER) AS hit FROM gaps, thr WHERE seconds > 0 AND seconds < 14400),
+rates AS (SELECT zone, avg(hit) AS rate FROM waits GROUP BY zone)
+SELECT license, count(*) AS gaps, CAST(sum(hit) AS BIGINT) AS conflicts, sum(rate) AS expected,
+       CASE WHEN sum(rate) > 0 THEN sum(hit) / sum(rate) END AS ratio
+FROM waits JOIN rates USING (zone) GROUP BY license"""
 CONFLICTS_TOTAL_SQL = _R.GAPS_WITH + " SELECT count(*) AS total FROM conf"
 SQL_OVER_RESULTS_SQL = CONFLICTS_TOTAL_SQL
 TOP_CONFLICT_DRIVERS_SQL = _R.GAPS_WITH + """,

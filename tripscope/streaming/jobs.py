@@ -1,8 +1,8 @@
 """Streaming jobs over trip rows that arrive as files, in any batching and order.
 
 Each job reads the raw trip files as a stream with the all-text schema,
-joins every micro-batch to the static fare table (null-safe keys), types
-and cleans it exactly as the batch jobs do, and writes with
+joins every micro-batch to the static fare table (null-safe keys), which is
+stored in buckets first so that no batch shuffles it again, types and cleans it exactly as the batch jobs do, and writes with
 ``foreachBatch``. Progress is saved in a checkpoint folder; every batch
 writes only below a folder named by its batch id (or replaces whole
 partitions it recomputes), so a batch replayed after a stop overwrites its
@@ -11,15 +11,18 @@ own output: nothing is lost and nothing is written twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.operators.cleaning import clean_trips
-from tripscope.operators.ingest import join_trips_fares, typed_rows, with_parse_outcome
+from tripscope.operators.ingest import typed_rows, with_parse_outcome
 from tripscope.operators.timeline import idle_gaps
 from tripscope.operators.zones import CellIndex, label_points
-from tripscope.schemas import TRIP_SCHEMA
+from tripscope.schemas import FARE_COLUMNS, JOIN_KEYS, TRIP_COLUMNS, TRIP_SCHEMA
+from tripscope.session import job_folder
 from tripscope.sources.typed_store import read_typed
 
 # Driver buckets of the incremental idle-gap table.
@@ -41,6 +44,33 @@ def trip_file_stream(spark: SparkSession, path: str, base: str | None = None,
     return reader.parquet(path)
 
 
+def _fare_key() -> Column:
+    """One text for the keys shared by a trip and its fare; a null key is left out, an empty one isn't."""
+    return F.to_json(F.struct(*JOIN_KEYS)).alias("fare_key")
+
+
+def store_fares(fares: DataFrame) -> DataFrame:
+    """The fares as a table bucketed and sorted by the keys they share with trips.
+
+    This shuffles them once; ``join_stored_fares`` then reads them where they are. There
+    are as many buckets as ``spark.sql.shuffle.partitions``, since Spark would shuffle
+    a table with fewer again.
+    """
+    spark = fares.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stored_fares_{uuid.uuid4().hex[:12]}"
+    fares.select(_fare_key(), *FARE_COLUMNS).repartition(buckets, "fare_key").write.bucketBy(
+        buckets, "fare_key").sortBy("fare_key").option("path", job_folder(spark, "stored-fares")).saveAsTable(name)
+    return spark.table(name)
+
+
+def join_stored_fares(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    """Raw trips with their fares, as ``join_trips_fares`` gives them, from a ``store_fares`` table."""
+    extra = [c for c in FARE_COLUMNS if c not in JOIN_KEYS]
+    fares = stored.select("fare_key", *extra).hint("merge")
+    return trips.select(_fare_key(), *TRIP_COLUMNS).join(fares, "fare_key").select(*TRIP_COLUMNS, *extra)
+
+
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -78,7 +108,7 @@ def stream_ingest(trips: DataFrame, fares: DataFrame, out_dir: str, checkpoint:
     """
     from tripscope.sources.typed_store import write_outcome_rows
 
-    merged = join_trips_fares(trips, fares)
+    merged = join_stored_fares(trips, store_fares(fares))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         outcome, cached = with_batch_ids(with_parse_outcome(batch), batch_id)
@@ -100,7 +130,7 @@ def stream_zone_counts(trips: DataFrame, fares: DataFrame, index: CellIndex, out
     The counts are streaming state (one row per zone) saved with the
     checkpoint; each batch rewrites the whole small table.
     """
-    typed = typed_rows(with_parse_outcome(join_trips_fares(trips, fares), with_id=False))
+    typed = typed_rows(with_parse_outcome(join_stored_fares(trips, store_fares(fares)), with_id=False))
     labelled = label_points(clean_trips(typed).select("dropoff_x", "dropoff_y"), index,
                             "dropoff_x", "dropoff_y", "zone")
     counts = labelled.groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
@@ -126,7 +156,7 @@ def stream_idle_gaps(trips: DataFrame, fares: DataFrame, index: CellIndex, out_d
     ``out_dir/gaps`` (dynamic partition overwrite), so a late trip between
     two earlier ones replaces their gap by two and no gap appears twice.
     """
-    typed = typed_rows(with_parse_outcome(join_trips_fares(trips, fares), with_id=False))
+    typed = typed_rows(with_parse_outcome(join_stored_fares(trips, store_fares(fares)), with_id=False))
     zoned = label_points(clean_trips(typed), index, "dropoff_x", "dropoff_y", "dropoff_zone")
     staged = zoned.withColumn("bucket", _bucket(F.col("license"), buckets))
 
