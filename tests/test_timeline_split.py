@@ -43,6 +43,6 @@ def test_split_timeline_equals_whole_timeline(one_licence):
     split = timeline.driver_timeline(one_licence, TARGET).select(*columns)
     whole = timeline.driver_timeline(one_licence, None).select(*columns)
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
-    split, whole = (timeline.idle_gaps(one_licence, target_rows=t) for t in (TARGET, None))
+    split, whole = (timeline.idle_gaps(one_licence, target_rows=t, following=("dropoff_ts",)) for t in (TARGET, None))
     assert split.count() == TRIPS - 1
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()

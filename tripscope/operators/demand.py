@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.timefn import utc_hour, utc_weekday
+from tripscope.functions.timefn import gap_seconds, utc_hour, utc_weekday
+from tripscope.operators.profit import COST_PER_MILE
 
 # Gaps of this many seconds or more end a working stretch and are not idle time.
 MAX_IDLE_SECONDS = 14_400
@@ -57,3 +58,23 @@ def driver_day_summary(trips: DataFrame, gaps: DataFrame, max_idle: int = MAX_ID
         "license", "day", "n_trips", "first_pickup", "last_dropoff", "busy_seconds",
         F.coalesce(F.col("idle_seconds"), F.lit(0)).cast("long").alias("idle_seconds"),
     )
+
+
+def earnings_with_wait(gaps: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:
+    """What trips from one zone to another earn per hour, the wait for the next fare included.
+
+    ``gaps`` must carry ``pickup_zone``, ``pickup_ts``, ``dropoff_ts``, ``total_amount`` and
+    ``trip_distance`` of the earlier trip and ``next_dropoff_zone`` of the later one. Trips followed
+    by a positive wait shorter than ``max_idle`` count. ``returned`` are those whose next fare ends where
+    they began; ``gain_per_hour`` is null when trips and waits take no time in all.
+    """
+    counted = gaps.where((F.col("seconds") > 0) & (F.col("seconds") < max_idle))
+    out = counted.groupBy("pickup_zone", F.col("zone").alias("dropoff_zone")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("next_dropoff_zone") == F.col("pickup_zone")).alias("returned"),
+        F.sum(gap_seconds(F.col("pickup_ts"), F.col("dropoff_ts"))).alias("trip_seconds"),
+        F.sum("seconds").alias("wait_seconds"),
+        F.sum(F.col("total_amount") - COST_PER_MILE * F.col("trip_distance")).alias("gain"),
+    )
+    seconds = F.col("trip_seconds") + F.col("wait_seconds")
+    return out.withColumn("gain_per_hour", F.when(seconds > 0, 3600 * F.col("gain") / seconds))

@@ -77,8 +77,8 @@ def timeline_chunks(trips: DataFrame, chunks: int) -> DataFrame:
     return ranges.withColumn("_chunk", F.spark_partition_id()).repartitionById(chunks, "_chunk")
 
 
-def _ranked(trips: DataFrame, target_rows: int | None) -> DataFrame:
-    """Trips with their rank and next pickup within each (licence, chunk).
+def _ranked(trips: DataFrame, target_rows: int | None, following: tuple[str, ...] = ()) -> DataFrame:
+    """Trips with their rank, next pickup and the next trip's ``following`` within each (licence, chunk).
 
     With split licences the result feeds three branches (gaps, chunk edges,
     stitched gaps) that prune columns differently, so it is written once
@@ -89,7 +89,8 @@ def _ranked(trips: DataFrame, target_rows: int | None) -> DataFrame:
 
     def rank(chunked: DataFrame, hot: bool) -> DataFrame:
         return chunked.withColumn("_hot", F.lit(hot)).withColumn("_seq", F.row_number().over(w)).withColumn(
-            "_next_pickup", F.lead("pickup_ts").over(w))
+            "_next_pickup", F.lead("pickup_ts").over(w)).withColumns(
+            {f"next_{c}": F.lead(c).over(w) for c in following})
 
     keyed = _driver_key(trips)
     found = hot_drivers(trips, target_rows) if target_rows else None
@@ -101,17 +102,18 @@ def _ranked(trips: DataFrame, target_rows: int | None) -> DataFrame:
     return materialize(rank(whole, False).unionByName(rank(split, True)), "ranked-trips")
 
 
-def _chunk_edges(ranked: DataFrame) -> DataFrame:
-    """Per chunk of a split licence: size, first pickup and the next chunk's first pickup."""
+def _chunk_edges(ranked: DataFrame, following: tuple[str, ...] = ()) -> DataFrame:
+    """Per chunk of a split licence: trips before it, and the first pickup and ``following`` of the next chunk."""
     edges = ranked.where(F.col("_hot") & ((F.col("_seq") == 1) | F.col("_next_pickup").isNull()))
     per_chunk = edges.groupBy(*_KEYS).agg(
         F.max("_seq").alias("_size"),
-        F.min(F.when(F.col("_seq") == 1, F.col("pickup_ts"))).alias("_head"),
+        *[F.min(F.when(F.col("_seq") == 1, F.col(c))).alias(f"_head_{c}") for c in ("pickup_ts", *following)],
     )
     w = Window.partitionBy("_lk", "_ln").orderBy("_chunk")
     return per_chunk.select(
         *_KEYS,
-        F.lead("_head").over(w).alias("_following_head"),
+        F.lead("_head_pickup_ts").over(w).alias("_following_head"),
+        *[F.lead(f"_head_{c}").over(w).alias(f"_following_{c}") for c in following],
         (F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
 
@@ -126,26 +128,28 @@ def driver_timeline(trips: DataFrame, target_rows: int | None = DEFAULT_TARGET_R
 
 
 def idle_gaps(trips: DataFrame, zone_col: str = "zone",
-              target_rows: int | None = DEFAULT_TARGET_ROWS, carry: tuple[str, ...] = ()) -> DataFrame:
+              target_rows: int | None = DEFAULT_TARGET_ROWS, carry: tuple[str, ...] = (),
+              following: tuple[str, ...] = ()) -> DataFrame:
     """One row per pair of consecutive trips of a driver: ``zone, seconds, license``.
 
     ``zone`` is the earlier trip's drop-off label (``zone_col``), ``seconds``
     the later pickup minus the earlier drop-off in whole seconds (zero and
     negative kept). A driver with n trips gives n - 1 rows. Columns named in
-    ``carry`` are copied from the earlier trip.
+    ``carry`` are copied from the earlier trip, those in ``following`` from the
+    later one, as ``next_<name>``.
     """
-    ranked = _ranked(trips, target_rows)
+    ranked = _ranked(trips, target_rows, following)
     inner = ranked.where(F.col("_next_pickup").isNotNull()).select(
         F.col(zone_col).alias("zone"),
         gap_seconds(F.col("dropoff_ts"), F.col("_next_pickup")).alias("seconds"),
-        "license", *carry,
+        "license", *carry, *[f"next_{c}" for c in following],
     )
-    edges = F.broadcast(_chunk_edges(ranked).where(F.col("_following_head").isNotNull()))
+    edges = F.broadcast(_chunk_edges(ranked, following).where(F.col("_following_head").isNotNull()))
     tails = ranked.where(F.col("_hot") & F.col("_next_pickup").isNull())
     stitched = tails.join(edges, on=_KEYS, how="inner").select(
         F.col(zone_col).alias("zone"),
         gap_seconds(F.col("dropoff_ts"), F.col("_following_head")).alias("seconds"),
-        "license", *carry,
+        "license", *carry, *[F.col(f"_following_{c}").alias(f"next_{c}") for c in following],
     )
     return inner.unionByName(stitched)
 

@@ -22,6 +22,13 @@ def driver_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.driver_day_summary(zoned, gaps)
 
 
+def earnings_with_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly earnings of trips between districts, with the wait for the next fare."""
+    gaps = idle_gaps(zoned_clean_trips(spark, data_dir), zone_col="dropoff_zone", following=("dropoff_zone",),
+                     carry=("pickup_zone", "pickup_ts", "dropoff_ts", "total_amount", "trip_distance"))
+    return demand.earnings_with_wait(gaps)
+
+
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's shifts: timelines split at idle gaps of four hours or more."""
     return shifts_of(zoned_clean_trips(spark, data_dir).drop("pickup_zone", "dropoff_zone"))
@@ -69,3 +76,19 @@ idle_day AS (
 SELECT p.license, p.day, p.n_trips, p.first_pickup, p.last_dropoff, p.busy_seconds,
        CAST(coalesce(i.idle_seconds, 0) AS BIGINT) AS idle_seconds
 FROM per_day p LEFT JOIN idle_day i ON p.license IS NOT DISTINCT FROM i.license AND p.day = i.day"""
+
+
+EARNINGS_WITH_WAIT_SQL = _R.ZONED_WITH + f""",
+later AS (
+  SELECT *, lead(pickup_ts) OVER w AS next_pickup, lead(dropoff_zone) OVER w AS next_zone
+  FROM zoned WINDOW w AS (PARTITION BY license ORDER BY {_R.TIMELINE_ORDER})
+),
+waits AS (SELECT *, CAST(epoch(next_pickup) - epoch(dropoff_ts) AS BIGINT) AS wait FROM later),
+sums AS (
+  SELECT pickup_zone, dropoff_zone, count(*) AS trips, count(*) FILTER (next_zone = pickup_zone) AS returned,
+         CAST(sum(CAST(epoch(dropoff_ts) - epoch(pickup_ts) AS BIGINT)) AS BIGINT) AS trip_seconds,
+         CAST(sum(wait) AS BIGINT) AS wait_seconds, sum(total_amount - 0.61 * trip_distance) AS gain
+  FROM waits WHERE wait > 0 AND wait < 14400 GROUP BY 1, 2
+)
+SELECT *, CASE WHEN trip_seconds + wait_seconds > 0 THEN 3600 * gain / (trip_seconds + wait_seconds) END AS gain_per_hour
+FROM sums"""
