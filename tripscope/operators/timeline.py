@@ -38,8 +38,10 @@ MAX_CHUNKS = 50_000
 _KEYS = ["_lk", "_ln", "_chunk"]
 
 
-def _order(columns: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in columns]
+def _timeline_order(trips: DataFrame) -> list[Column]:
+    """Sort keys of a timeline; equal trips follow their ``trip_id``, where there is one."""
+    last = ["trip_id"] if "trip_id" in trips.columns else []
+    return [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS + last]
 
 
 def _driver_key(df: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def timeline_chunks(trips: DataFrame, chunks: int) -> DataFrame:
     lost task runs again.
     """
     drawn = materialize(trips.withColumn("_tie", F.rand(7)), "large-timelines")
-    ranges = drawn.repartitionByRange(chunks, "_lk", "_ln", *_order(ORDER_COLUMNS), "_tie").drop("_tie")
+    ranges = drawn.repartitionByRange(chunks, "_lk", "_ln", *_timeline_order(trips), "_tie").drop("_tie")
     return ranges.withColumn("_chunk", F.spark_partition_id()).repartitionById(chunks, "_chunk")
 
 
@@ -85,7 +87,7 @@ def _ranked(trips: DataFrame, target_rows: int | None, following: tuple[str, ...
     instead of being shuffled three times. Without them the edge branches
     are empty and fold away.
     """
-    w = Window.partitionBy(*_KEYS).orderBy(*_order(ORDER_COLUMNS))
+    w = Window.partitionBy(*_KEYS).orderBy(*_timeline_order(trips))
 
     def rank(chunked: DataFrame, hot: bool) -> DataFrame:
         return chunked.withColumn("_hot", F.lit(hot)).withColumn("_seq", F.row_number().over(w)).withColumn(
