@@ -46,3 +46,18 @@ def test_split_timeline_equals_whole_timeline(one_licence):
     split, whole = (timeline.idle_gaps(one_licence, target_rows=t, following=("dropoff_ts",)) for t in (TARGET, None))
     assert split.count() == TRIPS - 1
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+
+
+def test_only_split_licences_are_written(spark, one_licence, monkeypatch):
+    written = {}
+    write = timeline.materialize
+
+    def noted(df, name):
+        written[name] = write(df, name)
+        return written[name]
+
+    monkeypatch.setattr(timeline, "materialize", noted)
+    others = one_licence.withColumn("license", F.concat(F.lit("L"), F.expr("unix_seconds(dropoff_ts) % 1000")))
+    few = others.where("unix_seconds(pickup_ts) > 0")
+    assert timeline.idle_gaps(one_licence.unionByName(few), target_rows=TARGET).count() > TRIPS
+    assert written["ranked-trips"].select("license").distinct().count() == 1

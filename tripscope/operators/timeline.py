@@ -29,6 +29,8 @@ TIE_COLUMNS = [
     "total_amount",
 ]
 ORDER_COLUMNS = ["pickup_ts", "dropoff_ts"] + TIE_COLUMNS
+# What decides the idle gaps and the drop-off zone of each: trips equal in these change places without effect.
+GAP_COLUMNS = ["license", "pickup_ts", "dropoff_ts", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
 
 # Trips per window partition above which a licence is split into chunks.
 DEFAULT_TARGET_ROWS = 250_000
@@ -39,9 +41,11 @@ _KEYS = ["_lk", "_ln", "_chunk"]
 
 
 def _timeline_order(trips: DataFrame) -> list[Column]:
-    """Sort keys of a timeline; equal trips follow their ``trip_id``, where there is one."""
-    last = ["trip_id"] if "trip_id" in trips.columns else []
-    return [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS + last]
+    """Sort keys of a timeline: those of ``ORDER_COLUMNS`` that the trips have, then ``trip_id``.
+
+    Trips may come without tie columns that make no difference to what is asked of them.
+    """
+    return [F.col(c).asc_nulls_first() for c in [*ORDER_COLUMNS, "trip_id"] if c in trips.columns]
 
 
 def _driver_key(df: DataFrame) -> DataFrame:
@@ -82,10 +86,10 @@ def timeline_chunks(trips: DataFrame, chunks: int) -> DataFrame:
 def _ranked(trips: DataFrame, target_rows: int | None, following: tuple[str, ...] = ()) -> DataFrame:
     """Trips with their rank, next pickup and the next trip's ``following`` within each (licence, chunk).
 
-    With split licences the result feeds three branches (gaps, chunk edges,
-    stitched gaps) that prune columns differently, so it is written once
-    instead of being shuffled three times. Without them the edge branches
-    are empty and fold away.
+    Split licences feed three branches (gaps, chunk edges, stitched gaps) that
+    prune columns differently, so their trips are written once instead of being
+    shuffled three times. For all others the edge branches are empty and fold away,
+    so these are only shuffled, however many there are.
     """
     w = Window.partitionBy(*_KEYS).orderBy(*_timeline_order(trips))
 
@@ -101,7 +105,7 @@ def _ranked(trips: DataFrame, target_rows: int | None, following: tuple[str, ...
     hot, chunks = F.broadcast(found[0]), found[1]
     whole = keyed.join(hot, ["_lk", "_ln"], "left_anti").withColumn("_chunk", F.lit(0))
     split = timeline_chunks(keyed.join(hot, ["_lk", "_ln"], "left_semi"), chunks)
-    return materialize(rank(whole, False).unionByName(rank(split, True)), "ranked-trips")
+    return rank(whole, False).unionByName(materialize(rank(split, True), "ranked-trips"))
 
 
 def _chunk_edges(ranked: DataFrame, following: tuple[str, ...] = ()) -> DataFrame:
