@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripscope.operators import demand
 from tripscope.operators.timeline import driver_shifts as shifts_of, idle_gaps
 from tripscope.plans import reference_ctes as _R
-from tripscope.plans.inputs import zoned_clean_trips
+from tripscope.plans.inputs import clean_trip_rows, zoned_clean_trips
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,11 @@ def earnings_with_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's shifts: timelines split at idle gaps of four hours or more."""
-    return shifts_of(zoned_clean_trips(spark, data_dir).drop("pickup_zone", "dropoff_zone"))
+    """Each driver's shifts: timelines split at idle gaps of four hours or more.
+
+    A clean trip ends less than an hour before it starts, so trips with the same times share a shift in any order.
+    """
+    return shifts_of(clean_trip_rows(spark, data_dir).select("license", "pickup_ts", "dropoff_ts", "trip_distance", "total_amount"))
 
 
 DRIVER_SHIFTS_SQL = _R.CLEAN_WITH + f""",
