@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.operators.cleaning import clean_trips
 from tripscope.operators.ingest import typed_rows, with_parse_outcome
-from tripscope.operators.timeline import idle_gaps
+from tripscope.operators.timeline import GAP_COLUMNS, idle_gaps
 from tripscope.operators.zones import CellIndex, label_points
 from tripscope.schemas import FARE_COLUMNS, JOIN_KEYS, TRIP_COLUMNS, TRIP_SCHEMA
 from tripscope.session import job_folder
@@ -30,17 +30,19 @@ GAP_BUCKETS = 64
 
 
 def trip_file_stream(spark: SparkSession, path: str, base: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Raw trip files (Parquet) as a stream of 14 text columns.
 
     ``path`` may be a folder or a glob; ``base`` is the folder it lies in
-    when ``path`` names files.
+    when ``path`` names files. A micro-batch ends at the given number of files or bytes.
     """
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if base:
         reader = reader.option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 
@@ -157,7 +159,7 @@ def stream_idle_gaps(trips: DataFrame, fares: DataFrame, index: CellIndex, out_d
     two earlier ones replaces their gap by two and no gap appears twice.
     """
     typed = typed_rows(with_parse_outcome(join_stored_fares(trips, store_fares(fares)), with_id=False))
-    zoned = label_points(clean_trips(typed), index, "dropoff_x", "dropoff_y", "dropoff_zone")
+    zoned = label_points(clean_trips(typed).select(*GAP_COLUMNS), index, "dropoff_x", "dropoff_y", "dropoff_zone")
     staged = zoned.withColumn("bucket", _bucket(F.col("license"), buckets))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
