@@ -85,3 +85,15 @@ def test_a_batch_shuffles_only_its_trips(spark, odd):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan
     assert_same_rows(merged, trips.JOIN_TRIPS_FARES_SQL, odd)
+
+
+def test_small_files_share_a_batch(spark, smoke, staged):
+    """Each batch reads all fares, and a task writes one file for each of its buckets."""
+    data, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _deliver(staged, os.path.join(data, "trip_data.parquet"), 4)
+    for name in ("trip_fare", "zone_documents"):
+        os.symlink(os.path.join(smoke, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+    streams.stream_idle_gaps(spark, data, out)
+    folders = [(folder, names) for folder, _, names in os.walk(os.path.join(out, "trips")) if "batch=" in folder]
+    assert {folder.rsplit("batch=")[1] for folder, _ in folders} == {"0"}
+    assert all(sum(n.endswith(".parquet") for n in names) == 1 for _, names in folders)

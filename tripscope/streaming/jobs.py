@@ -167,14 +167,15 @@ def stream_idle_gaps(trips: DataFrame, fares: DataFrame, index: CellIndex, out_d
         batch = batch.persist()
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if touched:
-            batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            # Dealt out by bucket, since each task writes a file for every bucket it holds.
+            batch.withColumn("batch", F.lit(batch_id)).repartition("bucket").write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch") \
                 .parquet(f"{out_dir}/trips")
             history = spark.read.parquet(f"{out_dir}/trips").where(F.col("bucket").isin(touched)) \
                 .where(F.col("batch") <= batch_id)
             gaps = idle_gaps(history.drop("batch"), zone_col="dropoff_zone")
             bucketed = gaps.withColumn("bucket", _bucket(F.col("license"), buckets))
-            bucketed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            bucketed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("bucket").parquet(f"{out_dir}/gaps")
         batch.unpersist()
 
