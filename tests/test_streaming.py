@@ -97,3 +97,18 @@ def test_small_files_share_a_batch(spark, smoke, staged):
     folders = [(folder, names) for folder, _, names in os.walk(os.path.join(out, "trips")) if "batch=" in folder]
     assert {folder.rsplit("batch=")[1] for folder, _ in folders} == {"0"}
     assert all(sum(n.endswith(".parquet") for n in names) == 1 for _, names in folders)
+
+
+def test_stored_fares_hold_keys_once_and_keep_them_apart(spark):
+    # Made up: keys that would run together if their texts were merely joined.
+    keys = [("a", "b", "c", "d"), ("ab", "", "c", "d"), ("a", None, "bc", "d"), ("a", "", "bc", "d"), ("a", "-", "bc", "d"),
+            ("a", "1:b", "c", "d"), ("a", "b1:c", None, "d"), ("a", 'b","vendor_id":"c', None, "d")]
+    columns = lambda names: ", ".join(f"{c} string" for c in names)
+    place = {k: i for i, k in enumerate(jobs.JOIN_KEYS)}
+    rows = lambda names: [tuple(key[place[c]] if c in place else str(n) for c in names) for n, key in enumerate(keys)]
+    trips_ = spark.createDataFrame(rows(jobs.TRIP_COLUMNS), columns(jobs.TRIP_COLUMNS))
+    fares = spark.createDataFrame(rows(jobs.FARE_COLUMNS), columns(jobs.FARE_COLUMNS))
+    stored = jobs.store_fares(fares)
+    assert not set(jobs.JOIN_KEYS) & set(stored.columns)
+    found = jobs.join_stored_fares(trips_, stored).select("trip_distance", "total_amount").collect()
+    assert sorted(map(tuple, found)) == [(str(n), str(n)) for n in range(len(keys))]

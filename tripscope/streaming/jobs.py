@@ -27,6 +27,7 @@ from tripscope.sources.typed_store import read_typed
 
 # Driver buckets of the incremental idle-gap table.
 GAP_BUCKETS = 64
+_FARE_VALUES = [c for c in FARE_COLUMNS if c not in JOIN_KEYS]
 
 
 def trip_file_stream(spark: SparkSession, path: str, base: str | None = None,
@@ -56,21 +57,20 @@ def store_fares(fares: DataFrame) -> DataFrame:
 
     This shuffles them once; ``join_stored_fares`` then reads them where they are. There
     are as many buckets as ``spark.sql.shuffle.partitions``, since Spark would shuffle
-    a table with fewer again.
+    a table with fewer again. The keys themselves are left out, as the trips bring them.
     """
     spark = fares.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"stored_fares_{uuid.uuid4().hex[:12]}"
-    fares.select(_fare_key(), *FARE_COLUMNS).repartition(buckets, "fare_key").write.bucketBy(
+    fares.select(_fare_key(), *_FARE_VALUES).repartition(buckets, "fare_key").write.bucketBy(
         buckets, "fare_key").sortBy("fare_key").option("path", job_folder(spark, "stored-fares")).saveAsTable(name)
     return spark.table(name)
 
 
 def join_stored_fares(trips: DataFrame, stored: DataFrame) -> DataFrame:
     """Raw trips with their fares, as ``join_trips_fares`` gives them, from a ``store_fares`` table."""
-    extra = [c for c in FARE_COLUMNS if c not in JOIN_KEYS]
-    fares = stored.select("fare_key", *extra).hint("merge")
-    return trips.select(_fare_key(), *TRIP_COLUMNS).join(fares, "fare_key").select(*TRIP_COLUMNS, *extra)
+    return trips.select(_fare_key(), *TRIP_COLUMNS).join(stored.hint("merge"), "fare_key").select(
+        *TRIP_COLUMNS, *_FARE_VALUES)
 
 
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
