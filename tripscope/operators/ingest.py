@@ -17,6 +17,44 @@ from tripscope.functions.parsing import parse_double, parse_int, parse_timestamp
 from tripscope.schemas import FARE_COLUMNS, JOIN_KEYS, MERGED_COLUMNS, TRIP_COLUMNS, TYPED_COLUMNS
 
 
+# Between the values of packed columns; the mark stands for null, or begins the code of a separator or mark in a value.
+_SEPARATOR, _MARK = "\x01", "\x02"
+_IDS = ["medallion", "hack_license"]
+#: Before an id that isn't 32 hex digits. So no such id is as short as the 16 bytes of one that is.
+_PLAIN = bytes(17)
+
+
+def _packed(df: DataFrame, rest: str) -> DataFrame:
+    """The join keys of raw rows, ids in half their length, and all other columns as one text ``rest``."""
+    def code(c: str) -> Column:
+        marked = F.replace(F.col(c), F.lit(_MARK), F.lit(f"{_MARK}b"))
+        return F.coalesce(F.replace(marked, F.lit(_SEPARATOR), F.lit(f"{_MARK}a")), F.lit(_MARK))
+
+    def short(c: str) -> Column:
+        return (F.when(F.col(c).rlike(r"\A[0-9A-F]{32}\z"), F.unhex(c))
+                .when(F.col(c).isNotNull(), F.concat(F.lit(_PLAIN), F.col(c).cast("binary"))))
+
+    return df.select(*[(short(c) if c in _IDS else F.col(c)).alias(c) for c in JOIN_KEYS],
+                     F.concat_ws(_SEPARATOR, *[code(c) for c in df.columns if c not in JOIN_KEYS]).alias(rest))
+
+
+def _full_key(side: str, c: str) -> Column:
+    """A join key of ``_packed`` rows as it was."""
+    key = F.col(f"{side}.{c}")
+    if c not in _IDS:
+        return key
+    return F.when(F.length(key) < len(_PLAIN), F.hex(key)).otherwise(F.substring(key, len(_PLAIN) + 1, 1 << 30).cast("string"))
+
+
+def _full_values(rest: str, columns: list[str]) -> list[Column]:
+    """The other columns of ``_packed`` rows as they were, from the parts of ``rest``."""
+    def value(part: Column) -> Column:
+        text = F.replace(F.replace(part, F.lit(f"{_MARK}a"), F.lit(_SEPARATOR)), F.lit(f"{_MARK}b"), F.lit(_MARK))
+        return F.when(part != _MARK, text)
+
+    return [value(F.col(rest)[i]).alias(c) for i, c in enumerate(columns)]
+
+
 def join_trips_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Inner join of raw trips and fares on the four shared keys, null matching null.
 
@@ -24,19 +62,21 @@ def join_trips_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
     neither side is broadcast: the join shuffles both on the keys and
     merges sorted runs, which spills instead of failing when partitions
     are large. The keys include the pickup time, so no single key value
-    dominates even when one licence is very common.
+    dominates even when one licence is very common. Rows are packed while they
+    are shuffled and sorted, which takes about two thirds of the space.
     """
-    t = trips.alias("t")
-    f = fares.hint("merge").alias("f")
+    trip_rest = [c for c in TRIP_COLUMNS if c not in JOIN_KEYS]
+    fare_rest = [c for c in FARE_COLUMNS if c not in JOIN_KEYS]
+    t = _packed(trips.select(*TRIP_COLUMNS), "trip").alias("t")
+    f = _packed(fares.select(*FARE_COLUMNS), "fare").hint("merge").alias("f")
     cond = None
     for k in JOIN_KEYS:
-        term = F.col(f"t.{k}").eqNullSafe(F.col(f"f.{k}"))
+        term = _full_key("t", k).eqNullSafe(_full_key("f", k))
         cond = term if cond is None else cond & term
-    extra = [c for c in FARE_COLUMNS if c not in JOIN_KEYS]
     return t.join(f, cond, "inner").select(
-        *[F.col(f"t.{c}").alias(c) for c in TRIP_COLUMNS],
-        *[F.col(f"f.{c}").alias(c) for c in extra],
-    )
+        *[_full_key("t", k).alias(k) for k in JOIN_KEYS],
+        *[F.split(c, _SEPARATOR, -1).alias(c) for c in ("trip", "fare")],
+    ).select(*JOIN_KEYS, *_full_values("trip", trip_rest), *_full_values("fare", fare_rest)).select(*MERGED_COLUMNS)
 
 
 # Typed field -> raw column (and null default for integers); strings are copied.
